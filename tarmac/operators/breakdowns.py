@@ -63,3 +63,32 @@ def median_delay_by_airline(clean: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("flights"),
         F.median("ArrDelay").cast("double").alias("median_delay"),
     )
+
+
+def diversion_rate_by_airline(flights: DataFrame) -> DataFrame:
+    """Flown (not cancelled) flights per carrier code, how many were diverted
+    to another airport, and the share."""
+    flown = flights.where((F.col("Cancelled") == 0) & F.col("Diverted").isNotNull())
+    return flown.groupBy(F.col("UniqueCarrier").alias("carrier_code")).agg(
+        F.count(F.lit(1)).alias("flown_flights"),
+        F.count(F.when(F.col("Diverted") == 1, 1)).alias("diverted_flights"),
+    ).withColumn("diversion_rate",
+                 round_measure(F.col("diverted_flights") / F.col("flown_flights"), 4))
+
+
+def schedule_padding_by_route(clean: DataFrame) -> DataFrame:
+    """How realistic the scheduled block time is, per directed route.
+
+    Over clean flights with both elapsed times: the mean of actual minus
+    scheduled elapsed minutes (negative = the schedule is padded), and how
+    many flights left late but still arrived on time or early (the padding
+    absorbed the departure delay)."""
+    timed = clean.where(F.col("ActualElapsedTime").isNotNull() & ~F.isnan("ActualElapsedTime")
+                        & F.col("CRSElapsedTime").isNotNull() & ~F.isnan("CRSElapsedTime"))
+    return timed.groupBy(F.col("Origin").alias("origin_code"), F.col("Dest").alias("dest_code")).agg(
+        F.count(F.lit(1)).alias("flights"),
+        round_measure(F.avg(F.col("ActualElapsedTime") - F.col("CRSElapsedTime")), 2)
+        .alias("avg_block_overrun_minutes"),
+        F.count(F.when((F.col("DepDelay") > 0) & (F.col("ArrDelay") <= 0), 1))
+        .alias("late_departures_recovered"),
+    )

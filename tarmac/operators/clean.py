@@ -31,10 +31,18 @@ def _as_double(df: DataFrame, name: str) -> Column:
 
 
 def _not_cancelled(df: DataFrame, cancelled: str) -> Column:
-    return F.coalesce(_as_double(df, cancelled) == F.lit(0.0), F.lit(False))
+    """``Cancelled = 0``; NULL (and unparseable text) is not true, so the row is
+    dropped.  On a numeric column the comparison is left as it is, so the
+    Parquet scan receives it as a pushed filter."""
+    if isinstance(df.schema[cancelled].dataType, T.NumericType):
+        return F.col(cancelled) == F.lit(0)
+    return _as_double(df, cancelled) == F.lit(0.0)
 
 
 def _usable_delay(df: DataFrame, delay: str) -> Column:
+    if isinstance(df.schema[delay].dataType, T.NumericType):
+        d = F.col(delay)
+        return d.isNotNull() & ~F.isnan(d.cast("double"))
     d = _as_double(df, delay)
     return d.isNotNull() & ~F.isnan(d)
 

@@ -167,6 +167,43 @@ MEDIAN_DELAY_BY_AIRLINE_SQL = with_clean(
     "CAST(quantile_cont(ArrDelay, 0.5) AS DOUBLE) AS median_delay FROM clean GROUP BY 1")
 
 
+def delays_by_dest_airport(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay KPIs per destination airport and flight date: where late arrivals land."""
+    return kpis.group_kpis(_clean(spark, data_dir), {"airport_code": "Dest", "flight_date": "Date"})
+
+
+DELAYS_BY_DEST_AIRPORT_SQL = with_clean(
+    kpi_select("Dest AS airport_code, Date AS flight_date", "Dest, Date"))
+
+
+def diversion_rate_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flown flights, diversions and the diversion rate per carrier code."""
+    return breakdowns.diversion_rate_by_airline(read_flight_rows(spark, data_dir))
+
+
+DIVERSION_RATE_BY_AIRLINE_SQL = f"""SELECT UniqueCarrier AS carrier_code,
+  count(*) AS flown_flights,
+  count(*) FILTER (WHERE Diverted = 1) AS diverted_flights,
+  {rounded_mean('count(*) FILTER (WHERE Diverted = 1)', 'count(*)', 4)} AS diversion_rate
+FROM flight_rows WHERE Cancelled = 0 AND Diverted IS NOT NULL GROUP BY 1"""
+
+
+def schedule_padding_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean block-time overrun per route and late departures the schedule absorbed."""
+    return breakdowns.schedule_padding_by_route(_clean(spark, data_dir))
+
+
+SCHEDULE_PADDING_BY_ROUTE_SQL = with_clean(f"""SELECT Origin AS origin_code, Dest AS dest_code,
+  count(*) AS flights,
+  {rounded_mean('CAST(sum(ActualElapsedTime - CRSElapsedTime) AS BIGINT)', 'count(*)', 2)}
+    AS avg_block_overrun_minutes,
+  count(*) FILTER (WHERE DepDelay > 0 AND ArrDelay <= 0) AS late_departures_recovered
+FROM clean
+WHERE ActualElapsedTime IS NOT NULL AND NOT isnan(ActualElapsedTime)
+  AND CRSElapsedTime IS NOT NULL AND NOT isnan(CRSElapsedTime)
+GROUP BY 1, 2""")
+
+
 # --- consistency of the three groupings -------------------------------------------
 
 def kpi_totals_consistency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,11 +28,11 @@ from tarmac.operators.clean import clean_flights
 from tarmac.operators.kpis import split_kpi_tables, three_kpi_tables_in_one_pass
 from tarmac.schemas import KPI_TABLES
 from tarmac.sources.store import (
+    INT_MAX,
     KpiStore,
-    check_batch,
+    StoreError,
     path_exists,
     read_marker,
-    write_clustered,
     write_marker,
 )
 
@@ -58,6 +58,32 @@ def stage_grouped_kpis(spark: SparkSession, flights: DataFrame, run_dir: str) ->
     return spark.read.parquet(grouped_path)
 
 
+def check_grouped(grouped: DataFrame) -> None:
+    """Check all three tables' batches in one job: no NULL key, no key twice,
+    no count above the stored int range."""
+    null_key = (
+        F.when(F.col("table_name") == "delays_by_airport",
+               F.col("airport_code").isNull() | F.col("flight_date").isNull())
+        .when(F.col("table_name") == "delays_by_airline", F.col("airline").isNull())
+        .otherwise(F.col("day_of_week").isNull())
+    )
+    per_key = grouped.groupBy("table_name", "airport_code", "flight_date", "airline",
+                              "day_of_week").agg(
+        F.count(F.lit(1)).alias("n"), F.max("total_flights").alias("m"),
+        F.max(null_key).alias("null_key"))
+    stats = per_key.groupBy("table_name").agg(
+        F.max("n").alias("max_rows_per_key"),
+        F.sum(F.when(F.col("null_key"), F.col("n")).otherwise(0)).alias("null_keys"),
+        F.max("m").alias("max_flights")).collect()
+    for row in stats:
+        if row["null_keys"]:
+            raise StoreError(f"{row['table_name']}: {row['null_keys']} row(s) with a NULL key")
+        if row["max_rows_per_key"] > 1:
+            raise StoreError(f"{row['table_name']}: a key appears {row['max_rows_per_key']} times")
+        if row["max_flights"] is not None and row["max_flights"] > INT_MAX:
+            raise StoreError(f"{row['table_name']}: total_flights {row['max_flights']} exceeds int")
+
+
 def publish_kpis(spark: SparkSession, flights: DataFrame, store: KpiStore, run_dir: str,
                  on_step: StepHook = _no_hook) -> None:
     """Compute the three KPI tables from ``flights`` and upsert them into ``store``.
@@ -67,10 +93,9 @@ def publish_kpis(spark: SparkSession, flights: DataFrame, store: KpiStore, run_d
     """
     grouped = stage_grouped_kpis(spark, flights, run_dir)
     on_step("grouped")
-    batches = split_kpi_tables(grouped)
-    for spec in KPI_TABLES:
-        check_batch(batches[spec.name], spec)
+    check_grouped(grouped)
     on_step("checked")
+    batches = split_kpi_tables(grouped)
     for spec in KPI_TABLES:
         name = spec.name
         done = f"{run_dir}/done-{name}"
@@ -79,16 +104,10 @@ def publish_kpis(spark: SparkSession, flights: DataFrame, store: KpiStore, run_d
         staged_marker = f"{run_dir}/staged-{name}"
         staged = read_marker(spark, staged_marker)
         if not staged:
-            staged = store.stage_upsert(batches[name], name, run_dir)
+            staged = store.stage_upsert(batches[name], name, run_dir, checked=True)
             write_marker(spark, staged_marker, staged)
         on_step(f"staged:{name}")
-        rows = spark.read.schema(spec.schema).parquet(staged).select(*spec.columns)
-        if spec.partition_by is None:
-            version = store.write_version(rows, spec)
-            on_step(f"written:{name}")
-            store.commit_snapshot(version)
-        else:
-            write_clustered(rows, store.table_dir(name), spec)
+        store.commit_staged(staged, name)
         write_marker(spark, done)
         on_step(f"committed:{name}")
 

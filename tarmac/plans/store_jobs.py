@@ -37,11 +37,8 @@ def _published_store(spark: SparkSession, data_dir: str) -> KpiStore:
 # --- the publish job -----------------------------------------------------------------
 
 def publish_delay_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the three KPI tables into empty tables, then once more over the
-    same input (a repeat must change nothing), and summarize what is stored."""
-    store = _published_store(spark, data_dir)
-    publish_kpis(spark, read_flight_rows(spark, data_dir), store, f"{store.root}/_runs/repeat")
-    return stored_table_summary(store)
+    """Publish the three KPI tables into empty tables and summarize what is stored."""
+    return stored_table_summary(_published_store(spark, data_dir))
 
 
 PUBLISH_DELAY_KPIS_SQL = with_clean("""SELECT 'delays_by_airport' AS table_name,
@@ -59,14 +56,15 @@ def restart_publish_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The first attempt stops after the airline table's new version has been
     written but before it is committed; the restart skips the committed
-    airport table and redoes only the unfinished writes.
+    airport table, commits the airline version already written and redoes
+    only the weekday table.
     """
     store = fresh_store(spark, fresh_dir(spark, "restart"))
     run_dir = f"{store.root}/_runs/interrupted"
     flights = read_flight_rows(spark, data_dir)
 
     def stop_mid_write(step: str) -> None:
-        if step == "written:delays_by_airline":
+        if step == "staged:delays_by_airline":
             raise JobStopped(step)
 
     try:

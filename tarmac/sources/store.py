@@ -202,36 +202,41 @@ class KpiStore:
         """Make a written version current."""
         write_marker(self.spark, f"{path}/{COMMIT_MARKER}")
 
-    def stage_upsert(self, batch: DataFrame, name: str, work_dir: str) -> str:
-        """Check the batch and write the merged rows to ``work_dir``.
-
-        For a snapshot table the staged copy is the next version's full
-        contents; for a partitioned table it holds the new contents of the
-        partitions the batch touches.  Returns the staged path.
+    def stage_upsert(self, batch: DataFrame, name: str, work_dir: str,
+                     checked: bool = False) -> str:
+        """Check the batch and write the merged rows, not yet visible to readers.
+
+        For a snapshot table the merged rows are written straight into the
+        next version folder, which stays invisible until ``commit_staged``;
+        for a partitioned table they are the new contents of the partitions
+        the batch touches, written to ``work_dir``.  Returns the staged path.
+        ``checked`` skips the key checks for a batch the caller has checked.
         """
         spec = self.spec(name)
-        check_batch(batch, spec)
+        if not checked:
+            check_batch(batch, spec)
         new = conform_to_table(batch, spec)
         stored = self.read(name)
         if spec.partition_by is None:
             merged = stored.join(new.select(*spec.key), list(spec.key), "left_anti").unionByName(new)
-        else:
-            touched = new.select(spec.partition_by).distinct()
-            stored_touched = stored.join(touched, spec.partition_by, "left_semi")
-            merged = stored_touched.join(new.select(*spec.key), list(spec.key), "left_anti") \
-                .unionByName(new)
+            return self.write_version(merged, spec)
+        touched = new.select(spec.partition_by).distinct()
+        stored_touched = stored.join(touched, spec.partition_by, "left_semi")
+        merged = stored_touched.join(new.select(*spec.key), list(spec.key), "left_anti") \
+            .unionByName(new)
         staged = f"{work_dir.rstrip('/')}/staged-{spec.name}-{uuid.uuid4().hex[:8]}"
         merged.write.mode("errorifexists").parquet(staged)
         return staged
 
     def commit_staged(self, staged: str, name: str) -> None:
-        """Replace the table's rows (or touched partitions) with a staged copy."""
+        """Make staged rows the table's rows: commit the staged version of a
+        snapshot table, or overwrite the touched partitions from the staged
+        copy.  Repeating it after an interruption gives the same table."""
         spec = self.spec(name)
-        rows = self.spark.read.schema(spec.schema).parquet(staged).select(*spec.columns)
         if spec.partition_by is None:
-            path = self.write_version(rows, spec)
-            self.commit_snapshot(path)
+            self.commit_snapshot(staged)
         else:
+            rows = self.spark.read.schema(spec.schema).parquet(staged).select(*spec.columns)
             write_clustered(rows, self.table_dir(name), spec)
 
     def upsert(self, batch: DataFrame, name: str, work_dir: str | None = None) -> None:
