@@ -84,16 +84,20 @@ def flight_rows_quality_checks(flights: DataFrame, airports: DataFrame,
                                carriers: DataFrame) -> DataFrame:
     """Rows failing each feed rule (every rule is reported, 0 when none fail).
 
-    Row rules are flags summed in one pass over the feed, after broadcast
-    look-ups of airport codes and carrier names; ``repeated_row`` (rows minus
-    distinct rows, all columns compared) is one more aggregation.
+    One scan and one shuffle: the feed is first reduced to its distinct rows
+    with their repeat counts (partial aggregation collapses copies map-side);
+    ``repeated_row`` is the sum of counts minus one, and every row rule is
+    evaluated once per distinct row, after broadcast look-ups of airport codes
+    and carrier names, and weighted by the count.
     """
     codes = _known_codes(airports)
     names = bounded_broadcast(
         carriers.select(F.col("carrier_code").alias("_cc"), F.col("carrier_name").alias("_cn")),
         MAX_DIMENSION_ROWS)
+    distinct_rows = flights.groupBy(*[F.col(f"`{c}`") for c in flights.columns]).agg(
+        F.count(F.lit(1)).alias("_copies"))
     looked_up = (
-        flights
+        distinct_rows
         .join(codes.select(F.col("airport_code").alias("_o")), F.col("Origin") == F.col("_o"), "left")
         .join(codes.select(F.col("airport_code").alias("_d")), F.col("Dest") == F.col("_d"), "left")
         .join(names, F.col("UniqueCarrier") == F.col("_cc"), "left")
@@ -111,15 +115,13 @@ def flight_rows_quality_checks(flights: DataFrame, airports: DataFrame,
         "dest_unknown": F.col("_d").isNull(),
         "airline_not_canonical": ~F.col("Airline").eqNullSafe(F.col("_cn")),
     }
-    counts = looked_up.agg(*[
-        F.count(F.when(F.coalesce(cond, F.lit(False)), 1)).alias(rule)
-        for rule, cond in flags.items()
-    ])
-    repeats = flights.groupBy(*[F.col(f"`{c}`") for c in flights.columns]).count().agg(
-        F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("bigint").alias("repeated_row"))
-    wide = counts.crossJoin(repeats)
+    counts = looked_up.agg(
+        *[F.coalesce(F.sum(F.when(F.coalesce(cond, F.lit(False)), F.col("_copies"))), F.lit(0))
+          .cast("bigint").alias(rule) for rule, cond in flags.items()],
+        F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("bigint").alias("repeated_row"),
+    )
     stacked = ", ".join(f"'{r}', `{r}`" for r in QUALITY_RULES)
-    return wide.selectExpr(f"stack({len(QUALITY_RULES)}, {stacked}) AS (rule, failing_rows)") \
+    return counts.selectExpr(f"stack({len(QUALITY_RULES)}, {stacked}) AS (rule, failing_rows)") \
         .select("rule", F.col("failing_rows").cast("bigint"))
 
 
