@@ -39,8 +39,9 @@ _FIELD = r'(?:"(?:[^"]|"")*+"|[^",]*+)'
 _WELL_FORMED = rf"^(?:,{_FIELD})++$"
 _EACH_FIELD = rf',("(?:[^"]|"")*+"|[^",]*+)'
 
-_INT_TEXT = r"^[+-]?[0-9]+(\.0+)?$"
-_DOUBLE_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+# Field values a numeric column accepts: empty, NA or a plain number, quoted or not.
+_INT_VALUE = r"(?:NA|[+-]?[0-9]++(?:\.0++)?+)?+"
+_DOUBLE_VALUE = r"(?:NA|NaN|[+-]?[0-9]++(?:\.[0-9]++)?+)?+"
 
 OUTCOME_ACCEPTED = "accepted"
 OUTCOME_REJECTED = "rejected"
@@ -51,23 +52,42 @@ def _strip_line(line: Column, line_no: Column) -> Column:
     return F.when(line_no == 1, F.regexp_replace(no_cr, r"^\x{FEFF}", "")).otherwise(no_cr)
 
 
+def _field_pattern(dtype: T.DataType) -> str:
+    if isinstance(dtype, T.IntegerType):
+        return rf'(?:"{_INT_VALUE}"|{_INT_VALUE})'
+    if isinstance(dtype, T.DoubleType):
+        return rf'(?:"{_DOUBLE_VALUE}"|{_DOUBLE_VALUE})'
+    return _FIELD
+
+
+# A well-formed line (with a comma put in front) whose numeric fields all hold
+# accepted values: one regex decides what would otherwise take a check per field.
+_VALID_LINE = "^" + "".join("," + _field_pattern(t) for _, t in FLIGHT_FIELDS) + "$"
+
+
 def _is_missing(v: Column) -> Column:
     return (v == "") | (v == "NA")
 
 
-def _typed(v: Column, dtype: T.DataType) -> tuple[Column, Column]:
-    """(value, valid) of one field text for the column's type."""
+def _typed(v: Column, dtype: T.DataType) -> Column:
+    """Typed value of a field already known to be valid for its column."""
     if isinstance(dtype, T.IntegerType):
-        number = F.regexp_extract(v, r"^[+-]?[0-9]+", 0)
-        value = F.when(v.rlike(_INT_TEXT), number.try_cast("int"))
-        valid = _is_missing(v) | value.isNotNull()
-        return F.when(~_is_missing(v), value), valid
+        return F.when(~_is_missing(v), v.try_cast("decimal(38,18)").try_cast("int"))
     if isinstance(dtype, T.DoubleType):
-        ok = v.rlike(_DOUBLE_TEXT) | (v == "NaN")
-        value = F.when(ok, v.try_cast("double"))
-        valid = _is_missing(v) | ok
-        return F.when(~_is_missing(v), value), valid
-    return F.when(~_is_missing(v), v), F.lit(True)
+        return F.when(~_is_missing(v), v.try_cast("double"))
+    return F.when(~_is_missing(v), v)
+
+
+def spread_small_input(lines: DataFrame) -> DataFrame:
+    """Spread an input read in fewer splits than the cluster has cores.
+
+    Parsing is CPU-bound; a small delivery held in one Parquet row group
+    would otherwise be parsed by one task.  Inputs with enough splits (every
+    large one) are left as they are, so they are never shuffled."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
 
 
 def classify_lines(lines: DataFrame, expected_fields: int = len(FLIGHT_FIELDS)) -> DataFrame:
@@ -79,8 +99,9 @@ def classify_lines(lines: DataFrame, expected_fields: int = len(FLIGHT_FIELDS))
     ``lines`` beyond the three required ones (such as ``received_at``).
     """
     extra = [c for c in lines.columns if c not in ("source_file", "line_no", "line", "line_id")]
-    prepared = lines.select("source_file", "line_no", "line", *extra,
-                            _strip_line(F.col("line"), F.col("line_no")).alias("_text"))
+    prepared = spread_small_input(lines).select(
+        "source_file", "line_no", "line", *extra,
+        _strip_line(F.col("line"), F.col("line_no")).alias("_text"))
     headers = prepared.where(F.col("line_no") == 1).select(
         "source_file", F.col("_text").alias("_header"))
     headers = bounded_broadcast(headers, MAX_BROADCAST_FILES)
@@ -88,21 +109,26 @@ def classify_lines(lines: DataFrame, expected_fields: int = len(FLIGHT_FIELDS))
         (F.col("line_no") != 1) & (F.col("_text") != "")
         & ~F.col("_text").eqNullSafe(F.col("_header")))
     prefixed = F.concat(F.lit(","), F.col("_text"))
-    split = data.withColumn("_ok", prefixed.rlike(_WELL_FORMED)).withColumn(
-        "_fields", F.transform(F.regexp_extract_all(prefixed, F.lit(_EACH_FIELD), 1),
-                               _unquote))
-    shaped = F.col("_ok") & (F.size("_fields") == expected_fields)
-    values, valids = [], []
+    split = data.select(
+        "source_file", "line_no", "line", *extra,
+        (prefixed.rlike(_WELL_FORMED)
+         & (F.size(F.regexp_extract_all(prefixed, F.lit(_EACH_FIELD), 1)) == expected_fields))
+        .alias("_shaped"),
+        prefixed.rlike(_VALID_LINE).alias("_valid"),
+        F.transform(F.regexp_extract_all(prefixed, F.lit(_EACH_FIELD), 1), _unquote).alias("_fields"),
+    )
+    typed = split.select(
+        "source_file", "line_no", "line", *extra, "_shaped", "_valid", "_fields",
+        *[F.when(F.col("_shaped") & F.col("_valid"), _typed(F.col("_fields")[i], dtype)).alias(name)
+          for i, (name, dtype) in enumerate(FLIGHT_FIELDS)])
+    # A valid int field can still hold a number too large for an int.
+    fits = F.lit(True)
     for i, (name, dtype) in enumerate(FLIGHT_FIELDS):
-        value, valid = _typed(F.col("_fields")[i], dtype)
-        values.append(F.when(shaped, value).alias(name))
-        valids.append(valid)
-    all_valid = valids[0]
-    for v in valids[1:]:
-        all_valid = all_valid & v
-    reason = F.when(~shaped, "field_count").when(~F.coalesce(all_valid, F.lit(False)), "bad_number")
-    classified = split.select("source_file", "line_no", "line", *extra,
-                              reason.alias("reason"), *values)
+        if isinstance(dtype, T.IntegerType):
+            fits = fits & (F.col(name).isNotNull() | _is_missing(F.col("_fields")[i]))
+    reason = (F.when(~F.col("_shaped"), "field_count")
+              .when(~F.col("_valid") | ~fits, "bad_number"))
+    classified = typed.withColumn("reason", reason)
     outcome = F.when(F.col("reason").isNull(), OUTCOME_ACCEPTED).otherwise(OUTCOME_REJECTED)
     typed_cols = [F.when(F.col("reason").isNull(), F.col(n)).alias(n) for n, _ in FLIGHT_FIELDS]
     return classified.select("source_file", "line_no", "line", *extra, outcome.alias("outcome"),

@@ -43,13 +43,18 @@ def test_made_up_lines(spark):
                   6: GOOD.replace("525", "12min"), 7: GOOD.replace('"Vela, Inc."', '"Vela, Inc.'),
                   8: GOOD.replace("-17", "1e3"), 9: GOOD.replace("0.00", "0.50"), 10: GOOD,
                   11: GOOD.replace('"Vela, Inc."', '"Say ""hi"""'), 12: GOOD + ",",
-                  13: GOOD.replace("525", " 525"), 14: "", 15: GOOD.replace("-17", "NaN")},
+                  13: GOOD.replace("525", " 525"), 14: "", 15: GOOD.replace("-17", "NaN"),
+                  16: GOOD.replace("1654", "99999999999"), 17: GOOD.replace("1654", '"1654"'),
+                  18: GOOD.replace("1654", '"16""54"'), 19: GOOD.replace("-17", "-17.25"),
+                  20: GOOD.replace("-17", ".5"), 21: GOOD.replace("-17", "5.")},
         "b.csv": {1: HEADER, 2: GOOD.replace("S9", ""), 3: "x" * 4000},
     }
     acc, rej = _check(spark, files)
     assert rej[("a.csv", 6)][1] == "bad_number"
     assert rej[("a.csv", 7)][1] == "field_count"
     assert acc[("a.csv", 11)][7] == 'Say "hi"'
+    assert rej[("a.csv", 16)][1] == "bad_number"
+    assert acc[("a.csv", 17)][8] == 1654
     assert ("a.csv", 3) not in acc and ("a.csv", 3) not in rej
 
 
