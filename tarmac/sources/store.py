@@ -280,6 +280,19 @@ def write_clustered(rows: DataFrame, path: str, spec: TableSpec) -> None:
      .parquet(path))
 
 
+def create_kpi_tables(spark: SparkSession, root: str,
+                      tables: tuple[TableSpec, ...] = KPI_TABLES) -> KpiStore:
+    """Create the store at ``root`` with its three keyed tables (idempotent)."""
+    store = KpiStore(spark, root, tables)
+    store.create_kpi_tables()
+    return store
+
+
+def upsert_by_key(df: DataFrame, store: KpiStore, name: str, work_dir: str | None = None) -> None:
+    """Upsert ``df`` into table ``name``: matching keys replaced, other keys kept."""
+    store.upsert(df, name, work_dir)
+
+
 def fresh_store(spark: SparkSession, parent: str, label: str = "kpi-store") -> KpiStore:
     """A new, empty store in a new folder under ``parent``."""
     store = KpiStore(spark, os.path.join(parent, f"{label}-{uuid.uuid4().hex[:12]}"))

@@ -8,6 +8,7 @@ import pytest
 from tarmac.plans import (
     kpi_jobs,
     network_jobs,
+    operator_jobs,
     quality_jobs,
     store_jobs,
     trend_jobs,
@@ -16,11 +17,12 @@ from tests.compare import assert_same_rows
 
 ORDERED = {
     "airline_report", "airline_report_by_avg_delay", "weekday_report", "airport_report",
+    "sort_by_delay_pct", "sort_by_avg_delay", "sort_by_weekday", "limit_airport_rows",
 }
 
 JOBS = [
     (module, name)
-    for module in (kpi_jobs, quality_jobs, trend_jobs, network_jobs, store_jobs)
+    for module in (kpi_jobs, quality_jobs, trend_jobs, network_jobs, store_jobs, operator_jobs)
     for name in sorted(vars(module))
     if name.endswith("_SQL") and not name.startswith("_")
     and callable(getattr(module, name[: -len("_SQL")].lower(), None))
