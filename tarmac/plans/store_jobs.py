@@ -140,6 +140,35 @@ ORDER BY airport_code, flight_date DESC LIMIT 100""")
 
 # --- loading deliveries one after another ---------------------------------------------
 
+def apply_deliveries(spark: SparkSession, flights: DataFrame, store: KpiStore, table: str,
+                     keys: dict[str, str], chunk: str | None = None) -> None:
+    """Upsert the deliveries of ``flights`` into ``table`` in load order.
+
+    Per key, the last delivery (by load time, then file name) holding clean
+    flights of that key wins, which is what upserting the deliveries one at a
+    time leaves.  With ``chunk=None`` all deliveries are applied as one
+    ordered batch (one aggregation, one upsert).  With ``chunk`` set to a
+    ``date_trunc`` unit ("day", "hour", ...) the deliveries are applied one
+    load period at a time, in order, as a daily loader would: each period is
+    one upsert, rewriting only the keys (or airports) it touches.
+
+    Per-delivery KPIs are computed once and kept in the store's work folder,
+    so the flights are scanned once whatever the number of periods.
+    """
+    per = per_delivery_kpis(flights, keys)
+    if chunk is None:
+        store.upsert(latest_kpis_per_key(per, list(keys)), table)
+        return
+    staged = f"{store.root}/_work/per-delivery-{table}"
+    per.withColumn("_period", F.date_trunc(chunk, "loaded_at")).write.mode("overwrite") \
+        .partitionBy("_period").parquet(staged)
+    per = spark.read.parquet(staged)
+    periods = [r[0] for r in per.select("_period").distinct().orderBy("_period").collect()]
+    for period in periods:
+        batch = per.where(F.col("_period") == F.lit(period)).drop("_period")
+        store.upsert(latest_kpis_per_key(batch, list(keys)), table)
+
+
 def upsert_airline_kpis_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply every delivery in load order to an empty airline table and return it.
 
@@ -149,9 +178,8 @@ def upsert_airline_kpis_by_delivery(spark: SparkSession, data_dir: str) -> DataF
     (airline, delivery), one ``max_by`` per airline, one upsert.
     """
     store = fresh_store(spark, fresh_dir(spark, "by-delivery"))
-    flights = read_flight_rows(spark, data_dir)
-    batch = latest_kpis_per_key(per_delivery_kpis(flights, {"airline": "Airline"}), ["airline"])
-    store.upsert(batch, "delays_by_airline")
+    apply_deliveries(spark, read_flight_rows(spark, data_dir), store, "delays_by_airline",
+                     {"airline": "Airline"})
     return store.read("delays_by_airline")
 
 
@@ -170,10 +198,8 @@ def upsert_airport_days_by_delivery(spark: SparkSession, data_dir: str) -> DataF
     deliveries as one ordered batch touches each airport once.
     """
     store = fresh_store(spark, fresh_dir(spark, "by-delivery"))
-    flights = read_flight_rows(spark, data_dir)
-    keys = {"airport_code": "Origin", "flight_date": "Date"}
-    batch = latest_kpis_per_key(per_delivery_kpis(flights, keys), list(keys))
-    store.upsert(batch, "delays_by_airport")
+    apply_deliveries(spark, read_flight_rows(spark, data_dir), store, "delays_by_airport",
+                     {"airport_code": "Origin", "flight_date": "Date"})
     return store.read("delays_by_airport")
 
 
