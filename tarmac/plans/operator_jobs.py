@@ -277,7 +277,8 @@ PUBLISH_KPIS_SQL = RESTART_PUBLISH_AFTER_STOP_SQL
 def scan_airline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored airline table's report columns after a publish."""
     store = kpi_store.fresh_store(spark, fresh_dir(spark, "scan"))
-    run_publish(spark, read_flight_rows(spark, data_dir), store, f"{store.root}/_runs/one")
+    run_publish(spark, read_flight_rows(spark, data_dir), store, f"{store.root}/_runs/one",
+                tables=("delays_by_airline",))
     return store.scan_airline_kpis()
 
 
@@ -288,7 +289,8 @@ SCAN_AIRLINE_KPIS_SQL = _STORED_AIRLINES_SQL + \
 def scan_weekday_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored weekday table's report columns after a publish."""
     store = kpi_store.fresh_store(spark, fresh_dir(spark, "scan"))
-    run_publish(spark, read_flight_rows(spark, data_dir), store, f"{store.root}/_runs/one")
+    run_publish(spark, read_flight_rows(spark, data_dir), store, f"{store.root}/_runs/one",
+                tables=("delays_by_weekday",))
     return store.scan_weekday_kpis()
 
 
@@ -303,7 +305,8 @@ FROM clean GROUP BY 1""")
 def scan_airport_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored airport table's report columns after a publish."""
     store = kpi_store.fresh_store(spark, fresh_dir(spark, "scan"))
-    run_publish(spark, read_flight_rows(spark, data_dir), store, f"{store.root}/_runs/one")
+    run_publish(spark, read_flight_rows(spark, data_dir), store, f"{store.root}/_runs/one",
+                tables=("delays_by_airport",))
     return store.scan_airport_kpis()
 
 

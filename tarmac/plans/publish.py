@@ -59,8 +59,8 @@ def stage_grouped_kpis(spark: SparkSession, flights: DataFrame, run_dir: str) ->
 
 
 def check_grouped(grouped: DataFrame) -> None:
-    """Check all three tables' batches in one job: no NULL key, no key twice,
-    no count above the stored int range."""
+    """Check the tables' batches in one job: no NULL key, no key twice, no
+    count above the stored int range."""
     null_key = (
         F.when(F.col("table_name") == "delays_by_airport",
                F.col("airport_code").isNull() | F.col("flight_date").isNull())
@@ -85,18 +85,22 @@ def check_grouped(grouped: DataFrame) -> None:
 
 
 def publish_kpis(spark: SparkSession, flights: DataFrame, store: KpiStore, run_dir: str,
-                 on_step: StepHook = _no_hook) -> None:
-    """Compute the three KPI tables from ``flights`` and upsert them into ``store``.
+                 on_step: StepHook = _no_hook,
+                 tables: tuple[str, ...] = tuple(t.name for t in KPI_TABLES)) -> None:
+    """Compute the KPI tables from ``flights`` and upsert them into ``store``.
 
     ``run_dir`` is this run's ledger; pass the same folder to resume a stopped
     run.  ``on_step`` is called with the name of each completed step.
+    ``tables`` names the tables to write (all three by default); each table's
+    rows do not depend on the others, so a subset is written exactly as a
+    full run would write it.
     """
     grouped = stage_grouped_kpis(spark, flights, run_dir)
     on_step("grouped")
-    check_grouped(grouped)
+    check_grouped(grouped.where(F.col("table_name").isin(*tables)))
     on_step("checked")
     batches = split_kpi_tables(grouped)
-    for spec in KPI_TABLES:
+    for spec in [t for t in KPI_TABLES if t.name in tables]:
         name = spec.name
         done = f"{run_dir}/done-{name}"
         if path_exists(spark, done):

@@ -28,9 +28,14 @@ from tarmac.sources.store import KpiStore, fresh_store
 from tarmac.sources.tables import read_flight_rows
 
 
-def _published_store(spark: SparkSession, data_dir: str) -> KpiStore:
+def _published_store(spark: SparkSession, data_dir: str,
+                     tables: tuple[str, ...] | None = None) -> KpiStore:
+    """A new store after the publish job; ``tables`` limits it to the tables a
+    report reads (each is written exactly as a full publish writes it)."""
     store = fresh_store(spark, fresh_dir(spark, "publish"))
-    publish_kpis(spark, read_flight_rows(spark, data_dir), store, f"{store.root}/_runs/first")
+    kwargs = {"tables": tables} if tables else {}
+    publish_kpis(spark, read_flight_rows(spark, data_dir), store, f"{store.root}/_runs/first",
+                 **kwargs)
     return store
 
 
@@ -93,23 +98,26 @@ UNION ALL SELECT 'delays_by_weekday', CAST(DayOfWeek AS VARCHAR), CAST(NULL AS V
 
 def airline_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored airline KPIs with a percentage, highest severe-delay share first."""
-    return reports.airline_report(_published_store(spark, data_dir).scan_airline_kpis())
+    store = _published_store(spark, data_dir, ("delays_by_airline",))
+    return reports.airline_report(store.scan_airline_kpis())
 
 
 def airline_report_by_avg_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored airline KPIs with a percentage, highest mean delay first."""
-    return reports.airline_report(_published_store(spark, data_dir).scan_airline_kpis(),
-                                  by="avg_delay_minutes")
+    store = _published_store(spark, data_dir, ("delays_by_airline",))
+    return reports.airline_report(store.scan_airline_kpis(), by="avg_delay_minutes")
 
 
 def weekday_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored weekday KPIs with French day names, Monday to Sunday."""
-    return reports.weekday_report(_published_store(spark, data_dir).scan_weekday_kpis())
+    store = _published_store(spark, data_dir, ("delays_by_weekday",))
+    return reports.weekday_report(store.scan_weekday_kpis())
 
 
 def airport_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of at most 100 stored airport-date rows with a percentage."""
-    return reports.airport_report(_published_store(spark, data_dir).scan_airport_kpis())
+    store = _published_store(spark, data_dir, ("delays_by_airport",))
+    return reports.airport_report(store.scan_airport_kpis())
 
 
 _REPORT_MEASURES = (

@@ -28,6 +28,9 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        # List up to 1024 table folders (one per airport) from the driver
+        # instead of launching a listing job for every read of a partitioned table.
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "1024")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
