@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from tarmac.functions.dates import is_day_first_date, parse_flight_date
 from tarmac.functions.labels import normalize_name
 from tarmac.functions.measures import round_measure
-from tarmac.sources.tables import bounded_broadcast
+from tarmac.sources.tables import bounded_broadcast, spread_small_input
 
 MAX_DIMENSION_ROWS = 1_000_000
 
@@ -43,7 +43,7 @@ def flight_input_profile(flights: DataFrame) -> DataFrame:
             return F.isnan(F.col(f"`{f.name}`"))
         return F.lit(False)
 
-    cells = flights.select(F.explode(F.array(*[
+    cells = spread_small_input(flights).select(F.explode(F.array(*[
         F.struct(F.lit(i).alias("i"), as_text(f).alias("v"), is_nan(f).alias("nan"))
         for i, f in enumerate(fields)
     ])).alias("c")).select("c.*")

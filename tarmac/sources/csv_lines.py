@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac.schemas import FLIGHT_FIELDS
-from tarmac.sources.tables import bounded_broadcast
+from tarmac.sources.tables import bounded_broadcast, spread_small_input
 
 MAX_BROADCAST_FILES = 2_000_000
 
@@ -78,18 +78,6 @@ def _typed(v: Column, dtype: T.DataType) -> Column:
     return F.when(~_is_missing(v), v)
 
 
-def spread_small_input(lines: DataFrame) -> DataFrame:
-    """Spread an input read in fewer splits than the cluster has cores.
-
-    Parsing is CPU-bound; a small delivery held in one Parquet row group
-    would otherwise be parsed by one task.  Inputs with enough splits (every
-    large one) are left as they are, so they are never shuffled."""
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
-
-
 def classify_lines(lines: DataFrame, expected_fields: int = len(FLIGHT_FIELDS)) -> DataFrame:
     """Every data line of every file with its outcome.
 

@@ -59,3 +59,17 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input read in fewer splits than the cluster has cores.
+
+    For CPU-heavy per-row work (parsing, unpivoting every column) a small
+    input held in one Parquet row group would otherwise run in one task.
+    Inputs with enough splits, every large one, are returned unchanged, so
+    they are never shuffled for this.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
