@@ -84,6 +84,11 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
     return "\n".join(lines)
 
 
+def remove_path(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not path_exists(spark, path):
         return []
@@ -139,10 +144,15 @@ def check_batch(batch: DataFrame, spec: TableSpec) -> None:
 class KpiStore:
     """Keyed KPI tables under ``root`` (any Hadoop-compatible folder)."""
 
+    # Committed versions kept per snapshot table: the current one and the one
+    # before it, which a reader that started before the last commit may still read.
+    KEEP_VERSIONS = 2
+
     def __init__(self, spark: SparkSession, root: str, tables: tuple[TableSpec, ...] = KPI_TABLES):
         self.spark = spark
         self.root = root.rstrip("/")
         self.tables = {t.name: t for t in tables}
+        self._written: dict[str, list[str]] = {}
 
     def spec(self, name: str) -> TableSpec:
         return self.tables[name]
@@ -168,9 +178,11 @@ class KpiStore:
                 if d.startswith(VERSION_PREFIX)]
 
     def _current_version(self, spec: TableSpec) -> str | None:
-        committed = [v for v in self._versions(spec)
-                     if path_exists(self.spark, f"{self.table_dir(spec.name)}/{v}/{COMMIT_MARKER}")]
-        return committed[-1] if committed else None
+        """The newest committed version (checked newest first)."""
+        for v in reversed(self._versions(spec)):
+            if path_exists(self.spark, f"{self.table_dir(spec.name)}/{v}/{COMMIT_MARKER}"):
+                return v
+        return None
 
     def read(self, name: str) -> DataFrame:
         """The table's current rows with the declared schema (so a code such as
@@ -195,12 +207,20 @@ class KpiStore:
         n = int(existing[-1][len(VERSION_PREFIX):]) + 1 if existing else 1
         version = f"{VERSION_PREFIX}{n:012d}"
         path = f"{self.table_dir(spec.name)}/{version}"
+        self._written.setdefault(spec.name, []).append(path)
         rows.write.mode("errorifexists").parquet(path)
         return path
 
     def commit_snapshot(self, path: str) -> None:
-        """Make a written version current."""
+        """Make a written version current, then remove versions this store
+        object wrote earlier in this run, beyond the last ``KEEP_VERSIONS``."""
         write_marker(self.spark, f"{path}/{COMMIT_MARKER}")
+        for name, written in self._written.items():
+            if path in written:
+                done = written[: written.index(path) + 1]
+                for old in done[: -self.KEEP_VERSIONS]:
+                    remove_path(self.spark, old)
+                self._written[name] = done[-self.KEEP_VERSIONS:] + written[written.index(path) + 1:]
 
     def stage_upsert(self, batch: DataFrame, name: str, work_dir: str,
                      checked: bool = False) -> str:
