@@ -135,3 +135,21 @@ def airline_rank_by_month(clean: DataFrame) -> DataFrame:
         F.date_format("_month", "yyyy-MM").alias("flight_month"), "carrier_code",
         round_measure("_rate", 4).alias("delay_rate"), "rank",
         (F.col("_prev") - F.col("rank")).cast("int").alias("rank_change"))
+
+
+ON_TIME_MINUTES = 15
+
+
+def on_time_performance_by_carrier_month(clean: DataFrame,
+                                         on_time_minutes: int = ON_TIME_MINUTES) -> DataFrame:
+    """The usual on-time measure per carrier code and month: the share of clean
+    flights arriving less than ``on_time_minutes`` late (early ones included),
+    on parsed dates; flights whose date does not parse are left out."""
+    dated = clean.select("UniqueCarrier", "ArrDelay", parse_flight_date("Date").alias("_d")) \
+        .where(F.col("_d").isNotNull())
+    monthly = dated.groupBy(F.date_format("_d", "yyyy-MM").alias("flight_month"),
+                            F.col("UniqueCarrier").alias("carrier_code")).agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.count(F.when(F.col("ArrDelay") < on_time_minutes, 1)).alias("on_time_flights"))
+    return monthly.withColumn(
+        "on_time_rate", round_measure(F.col("on_time_flights") / F.col("flights"), 4))

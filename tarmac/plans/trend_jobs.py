@@ -136,3 +136,15 @@ runs AS (SELECT TailNum, Date, run, count(*) AS legs, sum(late) AS late_legs
 SELECT TailNum AS tail_number, Date AS flight_date, CAST(sum(legs) AS BIGINT) AS legs,
   CAST(sum(late_legs) AS BIGINT) AS delayed_legs, CAST(max(late_legs) AS INTEGER) AS longest_delayed_run
 FROM runs GROUP BY ALL"""
+
+
+def on_time_performance_by_carrier_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of flights arriving less than 15 minutes late, per carrier and month."""
+    return timeseries.on_time_performance_by_carrier_month(_clean(spark, data_dir))
+
+
+ON_TIME_PERFORMANCE_BY_CARRIER_MONTH_SQL = _CARRIER_MONTHS.replace(
+    "count(*) AS n, CAST(sum(sev) AS BIGINT) AS d",
+    "count(*) AS n, count(*) FILTER (WHERE ArrDelay < 15) AS d") + f"""SELECT strftime(m, '%Y-%m') AS flight_month,
+  carrier_code, n AS flights, d AS on_time_flights, {rounded_mean('d', 'n', 4)} AS on_time_rate
+FROM months"""
