@@ -8,7 +8,7 @@ delivery.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.dates import parse_flight_date
@@ -43,6 +43,27 @@ def latest_kpis_per_key(per_delivery: DataFrame, keys: list[str]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"_m.{m}").alias(m) for m in measures])
 
 
+def version_history(per_delivery: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
+    """Every version of each key's stored measures as deliveries are upserted.
+
+    A version starts at a delivery whose measures for the key differ from the
+    key's previous stored measures (or the key had none); ``valid_to`` is the
+    next version's start, NULL for the current one.  The window runs over one
+    row per key and delivery, never per flight.
+    """
+    by_key = Window.partitionBy(*keys).orderBy(*delivery_order())
+    changed = F.lit(False)
+    for m in measures:
+        changed = changed | ~F.col(m).eqNullSafe(F.lag(m).over(by_key))
+    versions = per_delivery.withColumn("_starts", changed).where("_starts")
+    return versions.select(
+        *keys,
+        F.col("loaded_at").alias("valid_from"),
+        F.lead("loaded_at").over(by_key).alias("valid_to"),
+        *measures,
+    )
+
+
 def latest_delivery_rows(flights: DataFrame) -> DataFrame:
     """Rows of each file's latest delivery only; earlier loads of a file are ignored.
 

@@ -7,14 +7,14 @@ that of a first publish.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import reports
 from tarmac.operators.deliveries import (
-    delivery_order,
     latest_kpis_per_key,
     per_delivery_kpis,
+    version_history,
 )
 from tarmac.plans.publish import (
     JobStopped,
@@ -222,30 +222,26 @@ WHERE rn = 1""")
 def airline_kpi_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each airline's stored KPIs as deliveries are upserted.
 
-    A version starts at a delivery whose measures for the airline differ from
-    the airline's previous stored measures.  Per airline, the deliveries
-    holding its flights are compared with the previous one (a window over
-    per-delivery aggregates, one row per delivery, not per flight), and
-    ``valid_to`` is the next version's start.
+    The deliveries are applied to the airline table of a new store, and the
+    history of versions is kept beside it, in the store folder, as its own
+    table: a version starts at a delivery whose stored measures for the
+    airline differ from the airline's current row, and closes when the next
+    version starts.  Both come from one aggregation per (airline, delivery).
     """
+    store = fresh_store(spark, fresh_dir(spark, "history"))
     flights = read_flight_rows(spark, data_dir)
     per = per_delivery_kpis(flights, {"airline": "Airline"}).select(
         "airline", "loaded_at", "source_file",
         F.col("total_flights").cast("int").alias("total_flights"),
         "avg_delay_minutes", "delay_rate")
-    by_airline = Window.partitionBy("airline").orderBy(*delivery_order())
-    measures = ["total_flights", "avg_delay_minutes", "delay_rate"]
-    changed = F.lit(False)
-    for m in measures:
-        changed = changed | ~F.col(m).eqNullSafe(F.lag(m).over(by_airline))
-    versions = per.withColumn("_starts", changed).where("_starts")
-    next_version = Window.partitionBy("airline").orderBy(*delivery_order())
-    return versions.select(
-        "airline",
-        F.col("loaded_at").alias("valid_from"),
-        F.lead("loaded_at").over(next_version).alias("valid_to"),
-        *measures,
-    )
+    staged = f"{store.root}/_work/per-delivery-airline"
+    per.write.parquet(staged)
+    per = spark.read.parquet(staged)
+    store.upsert(latest_kpis_per_key(per, ["airline"]), "delays_by_airline")
+    history_dir = f"{store.root}/delays_by_airline_history"
+    version_history(per, ["airline"], ["total_flights", "avg_delay_minutes", "delay_rate"]) \
+        .write.parquet(history_dir)
+    return spark.read.parquet(history_dir)
 
 
 AIRLINE_KPI_HISTORY_SQL = f"""WITH {CLEAN_FLIGHTS_CTE},

@@ -62,3 +62,14 @@ def test_chunked_equals_one_batch_equals_replay(spark, scratch):
         assert results[0] == results[1]
         counts = {tuple(r[:len(keys)]): r[len(keys)] for r in results[0]}
         assert counts == _replay(list(keys.values()))
+
+
+def test_open_versions_equal_the_upserted_table(spark, small_dir):
+    from tarmac.plans.store_jobs import airline_kpi_history, upsert_airline_kpis_by_delivery
+    history = airline_kpi_history(spark, small_dir)
+    current = sorted(tuple(r) for r in history.where("valid_to IS NULL")
+                     .select("airline", "total_flights", "avg_delay_minutes", "delay_rate").collect())
+    final = sorted(tuple(r) for r in upsert_airline_kpis_by_delivery(spark, small_dir).collect())
+    assert current == final
+    closed = history.where("valid_to IS NOT NULL").where("valid_to <= valid_from").count()
+    assert closed == 0
