@@ -19,9 +19,10 @@ half-visible (its new version becomes current only when committed).
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators.clean import clean_flights
@@ -49,39 +50,62 @@ def _no_hook(_: str) -> None:
     return None
 
 
+def _null_key() -> dict:
+    return {
+        "delays_by_airport": F.col("airport_code").isNull() | F.col("flight_date").isNull(),
+        "delays_by_airline": F.col("airline").isNull(),
+        "delays_by_weekday": F.col("day_of_week").isNull(),
+    }
+
+
+def _check_metrics() -> list:
+    """Per table: rows with a NULL key and the largest count, as aggregates."""
+    metrics = []
+    for name, null_key in _null_key().items():
+        mine = F.col("table_name") == name
+        metrics.append(F.sum(F.when(mine & null_key, 1).otherwise(0)).alias(f"null_keys:{name}"))
+        metrics.append(F.max(F.when(mine, F.col("total_flights"))).alias(f"max_flights:{name}"))
+    return metrics
+
+
 def stage_grouped_kpis(spark: SparkSession, flights: DataFrame, run_dir: str) -> DataFrame:
-    """Compute the three groupings in one pass and keep them in the run folder."""
+    """Compute the three groupings in one pass and keep them in the run folder.
+
+    The key checks (NULL keys, largest count per table) are observed while the
+    grouped rows are written, so they cost no extra job, and are recorded in
+    the run folder beside them.
+    """
     grouped_path = f"{run_dir}/grouped"
+    checks_path = f"{run_dir}/grouped-checks.json"
     if not path_exists(spark, f"{grouped_path}/_SUCCESS"):
         clean = clean_flights(flights.select(*KPI_INPUT_COLUMNS))
-        three_kpi_tables_in_one_pass(clean).write.mode("overwrite").parquet(grouped_path)
+        observed = Observation("kpi_key_checks")
+        three_kpi_tables_in_one_pass(clean).observe(observed, *_check_metrics()) \
+            .write.mode("overwrite").parquet(grouped_path)
+        write_marker(spark, checks_path, json.dumps(observed.get))
     return spark.read.parquet(grouped_path)
 
 
-def check_grouped(grouped: DataFrame) -> None:
-    """Check the tables' batches in one job: no NULL key, no key twice, no
-    count above the stored int range."""
-    null_key = (
-        F.when(F.col("table_name") == "delays_by_airport",
-               F.col("airport_code").isNull() | F.col("flight_date").isNull())
-        .when(F.col("table_name") == "delays_by_airline", F.col("airline").isNull())
-        .otherwise(F.col("day_of_week").isNull())
-    )
-    per_key = grouped.groupBy("table_name", "airport_code", "flight_date", "airline",
-                              "day_of_week").agg(
-        F.count(F.lit(1)).alias("n"), F.max("total_flights").alias("m"),
-        F.max(null_key).alias("null_key"))
-    stats = per_key.groupBy("table_name").agg(
-        F.max("n").alias("max_rows_per_key"),
-        F.sum(F.when(F.col("null_key"), F.col("n")).otherwise(0)).alias("null_keys"),
-        F.max("m").alias("max_flights")).collect()
-    for row in stats:
-        if row["null_keys"]:
-            raise StoreError(f"{row['table_name']}: {row['null_keys']} row(s) with a NULL key")
-        if row["max_rows_per_key"] > 1:
-            raise StoreError(f"{row['table_name']}: a key appears {row['max_rows_per_key']} times")
-        if row["max_flights"] is not None and row["max_flights"] > INT_MAX:
-            raise StoreError(f"{row['table_name']}: total_flights {row['max_flights']} exceeds int")
+def grouped_checks(spark: SparkSession, run_dir: str, grouped: DataFrame) -> dict:
+    """The recorded key checks of a run (computed again if a stop lost them)."""
+    recorded = read_marker(spark, f"{run_dir}/grouped-checks.json")
+    if recorded:
+        return json.loads(recorded)
+    return grouped.agg(*_check_metrics()).first().asDict()
+
+
+def check_recorded(checks: dict, tables: tuple[str, ...]) -> None:
+    """Fail before any write when a table has a NULL key or a count above int.
+
+    A key cannot repeat within one grouping's output, so NULL keys and the
+    count range are all there is to check for grouped rows."""
+    for name in tables:
+        nulls = checks.get(f"null_keys:{name}") or 0
+        largest = checks.get(f"max_flights:{name}")
+        if nulls:
+            raise StoreError(f"{name}: {nulls} row(s) with a NULL key")
+        if largest is not None and largest > INT_MAX:
+            raise StoreError(f"{name}: total_flights {largest} exceeds int")
 
 
 def publish_kpis(spark: SparkSession, flights: DataFrame, store: KpiStore, run_dir: str,
@@ -97,7 +121,7 @@ def publish_kpis(spark: SparkSession, flights: DataFrame, store: KpiStore, run_d
     """
     grouped = stage_grouped_kpis(spark, flights, run_dir)
     on_step("grouped")
-    check_grouped(grouped.where(F.col("table_name").isin(*tables)))
+    check_recorded(grouped_checks(spark, run_dir, grouped), tables)
     on_step("checked")
     batches = split_kpi_tables(grouped)
     for spec in [t for t in KPI_TABLES if t.name in tables]:

@@ -139,3 +139,17 @@ def test_header_only_input_gives_empty_reports_with_full_schema(spark, tmp_path)
         "total_flights", F.col("total_flights").cast("int")))
     assert out.count() == 0
     assert out.columns == ["airline", "delay_rate", "avg_delay_minutes", "total_flights", "delay_pct"]
+
+
+def test_publish_refuses_null_keys_before_writing(spark, scratch):
+    from tarmac.plans.publish import publish_kpis
+    from tarmac.sources.store import fresh_store
+
+    flights = spark.createDataFrame(
+        [("AAA", "01-01-2024", None, 1, 5.0, 0), ("AAA", "01-01-2024", "Alpha", 1, 7.0, 0)],
+        "Origin string, Date string, Airline string, DayOfWeek int, ArrDelay double, Cancelled int")
+    store = fresh_store(spark, scratch)
+    with pytest.raises(StoreError, match="delays_by_airline"):
+        publish_kpis(spark, flights, store, f"{store.root}/_runs/one")
+    assert store.read("delays_by_airport").count() == 0
+    assert store.read("delays_by_airline").count() == 0

@@ -39,3 +39,25 @@ def test_partial_aggregation_before_the_shuffle(spark, small_dir):
     df = kpis.delays_by_airport(clean_flights(read_flight_rows(spark, small_dir)))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("HashAggregate") >= 2
+
+
+def test_airport_filter_prunes_stored_partitions(spark, small_dir, scratch):
+    from pyspark.sql import functions as F
+
+    from tarmac.plans.publish import publish_kpis
+    from tarmac.sources.store import fresh_store
+
+    store = fresh_store(spark, scratch)
+    publish_kpis(spark, read_flight_rows(spark, small_dir), store, f"{store.root}/_runs/one",
+                 tables=("delays_by_airport",))
+    one = store.read("delays_by_airport").where(F.col("airport_code") == "VNR")
+    plan = _plan(one)
+    assert "PartitionFilters: [isnotnull(airport_code" in plan and "(airport_code" in plan
+    assert one.count() > 0
+    assert one.where(F.col("airport_code") != "VNR").count() == 0
+
+
+def test_report_preview_is_a_top_k(spark, small_dir):
+    from tarmac.operators import reports
+    df = reports.limit_airport_rows(kpis.delays_by_airport(clean_flights(read_flight_rows(spark, small_dir))))
+    assert "TakeOrderedAndProject" in _plan(df)
