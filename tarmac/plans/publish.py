@@ -19,10 +19,9 @@ half-visible (its new version becomes current only when committed).
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators.clean import clean_flights
@@ -69,28 +68,16 @@ def _check_metrics() -> list:
 
 
 def stage_grouped_kpis(spark: SparkSession, flights: DataFrame, run_dir: str) -> DataFrame:
-    """Compute the three groupings in one pass and keep them in the run folder.
-
-    The key checks (NULL keys, largest count per table) are observed while the
-    grouped rows are written, so they cost no extra job, and are recorded in
-    the run folder beside them.
-    """
+    """Compute the three groupings in one pass and keep them in the run folder."""
     grouped_path = f"{run_dir}/grouped"
-    checks_path = f"{run_dir}/grouped-checks.json"
     if not path_exists(spark, f"{grouped_path}/_SUCCESS"):
         clean = clean_flights(flights.select(*KPI_INPUT_COLUMNS))
-        observed = Observation("kpi_key_checks")
-        three_kpi_tables_in_one_pass(clean).observe(observed, *_check_metrics()) \
-            .write.mode("overwrite").parquet(grouped_path)
-        write_marker(spark, checks_path, json.dumps(observed.get))
+        three_kpi_tables_in_one_pass(clean).write.mode("overwrite").parquet(grouped_path)
     return spark.read.parquet(grouped_path)
 
 
-def grouped_checks(spark: SparkSession, run_dir: str, grouped: DataFrame) -> dict:
-    """The recorded key checks of a run (computed again if a stop lost them)."""
-    recorded = read_marker(spark, f"{run_dir}/grouped-checks.json")
-    if recorded:
-        return json.loads(recorded)
+def grouped_checks(grouped: DataFrame) -> dict:
+    """The key checks of all tables in one small job over the grouped rows."""
     return grouped.agg(*_check_metrics()).first().asDict()
 
 
@@ -121,7 +108,7 @@ def publish_kpis(spark: SparkSession, flights: DataFrame, store: KpiStore, run_d
     """
     grouped = stage_grouped_kpis(spark, flights, run_dir)
     on_step("grouped")
-    check_recorded(grouped_checks(spark, run_dir, grouped), tables)
+    check_recorded(grouped_checks(grouped), tables)
     on_step("checked")
     batches = split_kpi_tables(grouped)
     for spec in [t for t in KPI_TABLES if t.name in tables]:
