@@ -36,8 +36,8 @@ MAX_BROADCAST_FILES = 2_000_000
 # One CSV field: a quoted field (with "" escapes) or an unquoted one without quotes or commas.
 _FIELD = r'(?:"(?:[^"]|"")*+"|[^",]*+)'
 # A whole line, with a comma put in front of it, is a sequence of ",field".
-_WELL_FORMED = rf"^(?:,{_FIELD})++$"
-_EACH_FIELD = rf',("(?:[^"]|"")*+"|[^",]*+)'
+WELL_FORMED_LINE = rf"^(?:,{_FIELD})++$"
+EACH_FIELD = rf',("(?:[^"]|"")*+"|[^",]*+)'
 
 # Field values a numeric column accepts: empty, NA or a plain number, quoted or not.
 _INT_VALUE = r"(?:NA|[+-]?[0-9]++(?:\.0++)?+)?+"
@@ -62,7 +62,7 @@ def _field_pattern(dtype: T.DataType) -> str:
 
 # A well-formed line (with a comma put in front) whose numeric fields all hold
 # accepted values: one regex decides what would otherwise take a check per field.
-_VALID_LINE = "^" + "".join("," + _field_pattern(t) for _, t in FLIGHT_FIELDS) + "$"
+VALID_LINE = "^" + "".join("," + _field_pattern(t) for _, t in FLIGHT_FIELDS) + "$"
 
 
 def _is_missing(v: Column) -> Column:
@@ -97,13 +97,16 @@ def classify_lines(lines: DataFrame, expected_fields: int = len(FLIGHT_FIELDS))
         (F.col("line_no") != 1) & (F.col("_text") != "")
         & ~F.col("_text").eqNullSafe(F.col("_header")))
     prefixed = F.concat(F.lit(","), F.col("_text"))
-    split = data.select(
+    extracted = data.select(
         "source_file", "line_no", "line", *extra,
-        (prefixed.rlike(_WELL_FORMED)
-         & (F.size(F.regexp_extract_all(prefixed, F.lit(_EACH_FIELD), 1)) == expected_fields))
-        .alias("_shaped"),
-        prefixed.rlike(_VALID_LINE).alias("_valid"),
-        F.transform(F.regexp_extract_all(prefixed, F.lit(_EACH_FIELD), 1), _unquote).alias("_fields"),
+        prefixed.rlike(WELL_FORMED_LINE).alias("_ok"),
+        prefixed.rlike(VALID_LINE).alias("_valid"),
+        F.regexp_extract_all(prefixed, F.lit(EACH_FIELD), 1).alias("_raw"),
+    )
+    split = extracted.select(
+        "source_file", "line_no", "line", *extra, "_valid",
+        (F.col("_ok") & (F.size("_raw") == expected_fields)).alias("_shaped"),
+        F.transform("_raw", _unquote).alias("_fields"),
     )
     typed = split.select(
         "source_file", "line_no", "line", *extra, "_shaped", "_valid", "_fields",
