@@ -18,8 +18,9 @@ from tarmac.sources.tables import bounded_broadcast
 
 DELIVERY = ["source_file", "loaded_at"]
 
-# Files in one broadcast of "latest delivery per file"; above it the join shuffles.
-MAX_BROADCAST_FILES = 2_000_000
+# Files in one broadcast of "latest delivery per file" (about 60 bytes each, so at
+# most ~60 MB); above it the join shuffles and adaptive execution splits hot files.
+MAX_BROADCAST_FILES = 1_000_000
 
 
 def delivery_order() -> list[Column]:

@@ -31,7 +31,8 @@ from pyspark.sql import types as T
 from tarmac.schemas import FLIGHT_FIELDS
 from tarmac.sources.tables import bounded_broadcast, spread_small_input
 
-MAX_BROADCAST_FILES = 2_000_000
+# File headers are about 300 bytes: at most ~60 MB broadcast; above it the join shuffles.
+MAX_BROADCAST_FILES = 200_000
 
 # One CSV field: a quoted field (with "" escapes) or an unquoted one without quotes or commas.
 _FIELD = r'(?:"(?:[^"]|"")*+"|[^",]*+)'
