@@ -9,7 +9,7 @@ import duckdb
 from tarmac.plans import ingest_jobs
 from tarmac.schemas import FLIGHT_FIELDS
 from tarmac.sources import csv_lines
-from tests.reference_csv import classify
+from tests.plain_csv_reading import classify
 
 TYPES = ["int" if t.typeName() == "integer" else "double" if t.typeName() == "double" else "str"
          for _, t in FLIGHT_FIELDS]
