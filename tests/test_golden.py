@@ -1,4 +1,4 @@
-"""Hand-computed results on a twelve-row CSV, read as the original job reads it."""
+"""Hand-computed results on a twelve-row CSV, read with a header and inferred types."""
 
 from __future__ import annotations
 
