@@ -83,8 +83,3 @@ def sampled_airline_kpis(clean: DataFrame, fraction: float = 0.1, seed: int = 17
         round_measure(margin, 4).alias("delay_rate_margin"),
         F.lit(fraction).alias("sample_fraction"),
     )
-
-
-def sample_size_for_margin(rate: float, margin: float, z: float = 1.96) -> int:
-    """Clean flights an airline needs in the sample for a rate margin of ``margin``."""
-    return math.ceil(z * z * rate * (1 - rate) / (margin * margin))

@@ -78,13 +78,6 @@ def latest_delivery_rows(flights: DataFrame) -> DataFrame:
     return flights.join(latest, DELIVERY, "left_semi")
 
 
-def first_delivery_rows(flights: DataFrame) -> DataFrame:
-    """Rows of each file's first delivery only (later re-deliveries are skipped)."""
-    first = flights.groupBy("source_file").agg(F.min("loaded_at").alias("loaded_at"))
-    first = bounded_broadcast(first, MAX_BROADCAST_FILES)
-    return flights.join(first, DELIVERY, "left_semi")
-
-
 def dedupe_flight_rows(flights: DataFrame) -> DataFrame:
     """One row per distinct record (all columns but ``loaded_at``), keeping the
     earliest ``loaded_at``.  NULLs equal NULLs and NaN equals NaN, as in any

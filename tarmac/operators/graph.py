@@ -13,14 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.session import shared_work_dir
-
-MAX_STEPS = 10_000
-
-
-def _checkpoint(df: DataFrame) -> DataFrame:
-    shared_work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+from tarmac.operators.components import component_labels
+from tarmac.operators.components import reliable_checkpoint as _checkpoint
 
 
 def busiest_origin(flights: DataFrame) -> DataFrame:
@@ -35,7 +29,7 @@ def hops_from(edges: DataFrame, start: DataFrame) -> DataFrame:
     visited = _checkpoint(start.select("node", F.lit(0).alias("hops")))
     frontier = visited
     step = 0
-    while step < MAX_STEPS:
+    while True:
         step += 1
         reached = frontier.join(edges, frontier["node"] == edges["src"]) \
             .select(F.col("dst").alias("node")).distinct()
@@ -87,7 +81,7 @@ def weighted_pagerank(flights: DataFrame, damping: float = 0.85, tol: float = 1e
                             F.lit(None).cast("double").alias("pagerank"))
     ranks = _checkpoint(nodes.select("node", "dangling", F.lit(1.0 / n).alias("pr")))
     step = 0
-    while step < MAX_STEPS:
+    while True:
         step += 1
         dangling_mass = ranks.where("dangling").agg(F.coalesce(F.sum("pr"), F.lit(0.0)).alias("dm"))
         flow = ranks.join(edges, ranks["node"] == edges["src"]) \
@@ -114,27 +108,9 @@ def connected_components(flights: DataFrame) -> DataFrame:
     """Each airport with the smallest code (binary order) connected to it, every
     row linking its Origin and Dest in both directions.
 
-    Min-label propagation: every step each node takes the smallest label of
-    itself and its neighbours; it stops when no label changes (after at most
-    diameter + 1 steps)."""
-    pairs = flights.where(F.col("Origin").isNotNull() & F.col("Dest").isNotNull()) \
-        .select(F.col("Origin").alias("a"), F.col("Dest").alias("b"))
-    edges = _checkpoint(pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-                        .distinct())
-    codes = flights.select(F.col("Origin").alias("node")).union(
-        flights.select(F.col("Dest").alias("node"))).where(F.col("node").isNotNull()).distinct()
-    labels = _checkpoint(codes.select("node", F.col("node").alias("label")))
-    step = 0
-    while step < MAX_STEPS:
-        step += 1
-        offered = labels.join(edges, labels["node"] == edges["a"]) \
-            .select(F.col("b").alias("node"), F.col("label").alias("offer"))
-        best = offered.groupBy("node").agg(F.min("offer").alias("offer"))
-        updated = _checkpoint(
-            labels.join(best, "node", "left").select(
-                "node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                (F.coalesce("offer", "label") < F.col("label")).alias("changed")))
-        labels = updated.select("node", "label")
-        if updated.where("changed").isEmpty():
-            break
-    return labels.select(F.col("node").alias("airport_code"), F.col("label").alias("component"))
+    Codes without a partner are a component of their own."""
+    pairs = flights.select(F.col("Origin").alias("a"), F.col("Dest").alias("b")).distinct()
+    codes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")) \
+        .where(F.col("node").isNotNull()).distinct()
+    return codes.join(component_labels(pairs), "node", "left").select(
+        F.col("node").alias("airport_code"), F.coalesce("component", "node").alias("component"))

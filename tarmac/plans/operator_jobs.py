@@ -235,12 +235,12 @@ FROM clean GROUP BY 1, 2""")
 
 
 def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two overlapping batches upserted in turn: the weekday KPIs of the first
-    half of the week, then of all days; the table ends with every day's figures."""
+    """Two overlapping batches upserted in turn: the weekday KPIs of Monday to Thursday,
+    then of Thursday to Sunday; the table ends with every day's figures."""
     store = kpi_store.create_kpi_tables(spark, fresh_dir(spark, "upsert"))
     weekdays = kpis.delays_by_weekday(_clean(spark, data_dir))
     kpi_store.upsert_by_key(weekdays.where("day_of_week <= 4"), store, "delays_by_weekday")
-    kpi_store.upsert_by_key(weekdays, store, "delays_by_weekday")
+    kpi_store.upsert_by_key(weekdays.where("day_of_week >= 4"), store, "delays_by_weekday")
     return store.read("delays_by_weekday")
 
 
@@ -257,7 +257,7 @@ def write_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
     store = kpi_store.create_kpi_tables(spark, fresh_dir(spark, "clustered"))
     rows = kpi_store.conform_to_table(kpis.delays_by_airport(_clean(spark, data_dir)),
                                       DELAYS_BY_AIRPORT)
-    kpi_store.write_clustered(rows, store.table_dir("delays_by_airport"), DELAYS_BY_AIRPORT)
+    store.commit_staged(store.write_version(rows, DELAYS_BY_AIRPORT), "delays_by_airport")
     return store.read("delays_by_airport")
 
 
@@ -277,8 +277,7 @@ PUBLISH_KPIS_SQL = RESTART_PUBLISH_AFTER_STOP_SQL
 def scan_airline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored airline table's report columns after a publish."""
     store = kpi_store.fresh_store(spark, fresh_dir(spark, "scan"))
-    run_publish(spark, read_flight_rows(spark, data_dir), store, f"{store.root}/_runs/one",
-                tables=("delays_by_airline",))
+    run_publish(spark, read_flight_rows(spark, data_dir), store, f"{store.root}/_runs/one")
     return store.scan_airline_kpis()
 
 
@@ -289,8 +288,7 @@ SCAN_AIRLINE_KPIS_SQL = _STORED_AIRLINES_SQL + \
 def scan_weekday_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored weekday table's report columns after a publish."""
     store = kpi_store.fresh_store(spark, fresh_dir(spark, "scan"))
-    run_publish(spark, read_flight_rows(spark, data_dir), store, f"{store.root}/_runs/one",
-                tables=("delays_by_weekday",))
+    run_publish(spark, read_flight_rows(spark, data_dir), store, f"{store.root}/_runs/one")
     return store.scan_weekday_kpis()
 
 
@@ -305,8 +303,7 @@ FROM clean GROUP BY 1""")
 def scan_airport_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored airport table's report columns after a publish."""
     store = kpi_store.fresh_store(spark, fresh_dir(spark, "scan"))
-    run_publish(spark, read_flight_rows(spark, data_dir), store, f"{store.root}/_runs/one",
-                tables=("delays_by_airport",))
+    run_publish(spark, read_flight_rows(spark, data_dir), store, f"{store.root}/_runs/one")
     return store.scan_airport_kpis()
 
 

@@ -12,9 +12,9 @@ Plan (one scan of the flights, one shuffle):
 4. upsert each table, recording in the run folder which writes completed.
 
 Rerunning with the same run folder after a stop redoes only unfinished
-writes: a table whose merged rows were already staged is committed again from
-that copy, a committed table is skipped.  A snapshot table is never
-half-visible (its new version becomes current only when committed).
+writes: a table whose new version was already written is only committed, a
+committed table is skipped.  No table is ever half-visible, as a version becomes
+current only when committed.
 """
 
 from __future__ import annotations
@@ -81,12 +81,12 @@ def grouped_checks(grouped: DataFrame) -> dict:
     return grouped.agg(*_check_metrics()).first().asDict()
 
 
-def check_recorded(checks: dict, tables: tuple[str, ...]) -> None:
+def check_recorded(checks: dict) -> None:
     """Fail before any write when a table has a NULL key or a count above int.
 
     A key cannot repeat within one grouping's output, so NULL keys and the
     count range are all there is to check for grouped rows."""
-    for name in tables:
+    for name in _null_key():
         nulls = checks.get(f"null_keys:{name}") or 0
         largest = checks.get(f"max_flights:{name}")
         if nulls:
@@ -96,22 +96,18 @@ def check_recorded(checks: dict, tables: tuple[str, ...]) -> None:
 
 
 def publish_kpis(spark: SparkSession, flights: DataFrame, store: KpiStore, run_dir: str,
-                 on_step: StepHook = _no_hook,
-                 tables: tuple[str, ...] = tuple(t.name for t in KPI_TABLES)) -> None:
+                 on_step: StepHook = _no_hook) -> None:
     """Compute the KPI tables from ``flights`` and upsert them into ``store``.
 
     ``run_dir`` is this run's ledger; pass the same folder to resume a stopped
     run.  ``on_step`` is called with the name of each completed step.
-    ``tables`` names the tables to write (all three by default); each table's
-    rows do not depend on the others, so a subset is written exactly as a
-    full run would write it.
     """
     grouped = stage_grouped_kpis(spark, flights, run_dir)
     on_step("grouped")
-    check_recorded(grouped_checks(grouped), tables)
+    check_recorded(grouped_checks(grouped))
     on_step("checked")
     batches = split_kpi_tables(grouped)
-    for spec in [t for t in KPI_TABLES if t.name in tables]:
+    for spec in KPI_TABLES:
         name = spec.name
         done = f"{run_dir}/done-{name}"
         if path_exists(spark, done):
@@ -119,7 +115,7 @@ def publish_kpis(spark: SparkSession, flights: DataFrame, store: KpiStore, run_d
         staged_marker = f"{run_dir}/staged-{name}"
         staged = read_marker(spark, staged_marker)
         if not staged:
-            staged = store.stage_upsert(batches[name], name, run_dir, checked=True)
+            staged = store.stage_upsert(batches[name], name, checked=True)
             write_marker(spark, staged_marker, staged)
         on_step(f"staged:{name}")
         store.commit_staged(staged, name)

@@ -28,14 +28,10 @@ from tarmac.sources.store import KpiStore, fresh_store
 from tarmac.sources.tables import read_flight_rows
 
 
-def _published_store(spark: SparkSession, data_dir: str,
-                     tables: tuple[str, ...] | None = None) -> KpiStore:
-    """A new store after the publish job; ``tables`` limits it to the tables a
-    report reads (each is written exactly as a full publish writes it)."""
+def published_store(spark: SparkSession, data_dir: str) -> KpiStore:
+    """A new store after the whole publish job."""
     store = fresh_store(spark, fresh_dir(spark, "publish"))
-    kwargs = {"tables": tables} if tables else {}
-    publish_kpis(spark, read_flight_rows(spark, data_dir), store, f"{store.root}/_runs/first",
-                 **kwargs)
+    publish_kpis(spark, read_flight_rows(spark, data_dir), store, f"{store.root}/_runs/first")
     return store
 
 
@@ -43,7 +39,7 @@ def _published_store(spark: SparkSession, data_dir: str,
 
 def publish_delay_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the three KPI tables into empty tables and summarize what is stored."""
-    return stored_table_summary(_published_store(spark, data_dir))
+    return stored_table_summary(published_store(spark, data_dir))
 
 
 PUBLISH_DELAY_KPIS_SQL = with_clean("""SELECT 'delays_by_airport' AS table_name,
@@ -98,28 +94,51 @@ UNION ALL SELECT 'delays_by_weekday', CAST(DayOfWeek AS VARCHAR), CAST(NULL AS V
 
 def airline_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored airline KPIs with a percentage, highest severe-delay share first."""
-    store = _published_store(spark, data_dir, ("delays_by_airline",))
+    store = published_store(spark, data_dir)
     return reports.airline_report(store.scan_airline_kpis())
 
 
 def airline_report_by_avg_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored airline KPIs with a percentage, highest mean delay first."""
-    store = _published_store(spark, data_dir, ("delays_by_airline",))
+    store = published_store(spark, data_dir)
     return reports.airline_report(store.scan_airline_kpis(), by="avg_delay_minutes")
 
 
 def weekday_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored weekday KPIs with French day names, Monday to Sunday."""
-    store = _published_store(spark, data_dir, ("delays_by_weekday",))
+    store = published_store(spark, data_dir)
     return reports.weekday_report(store.scan_weekday_kpis())
 
 
 def airport_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of at most 100 stored airport-date rows with a percentage."""
-    store = _published_store(spark, data_dir, ("delays_by_airport",))
+    store = published_store(spark, data_dir)
     return reports.airport_report(store.scan_airport_kpis())
 
 
+def airport_stored_days(spark: SparkSession, data_dir: str,
+                        airport_code: str | None = None) -> DataFrame:
+    """All stored days of one airport, latest date text first.
+
+    Without ``airport_code`` it is the airport with the most stored flights, ties to the
+    smallest code."""
+    store = published_store(spark, data_dir)
+    if airport_code is None:
+        busiest = store.read("delays_by_airport").groupBy("airport_code") \
+            .agg(F.sum(F.col("total_flights").cast("bigint")).alias("n")) \
+            .orderBy(F.desc("n"), "airport_code").first()
+        airport_code = busiest["airport_code"] if busiest else ""
+    return store.scan_airport_days(airport_code)
+
+
+AIRPORT_STORED_DAYS_SQL = with_clean(f"""SELECT Origin AS airport_code, Date AS flight_date,
+  CAST(count(*) AS INTEGER) AS total_flights,
+  {rounded_mean("CAST(sum(ArrDelay) AS BIGINT)", "count(*)", 2)} AS avg_delay_minutes,
+  {rounded_mean("CAST(sum(sev) AS BIGINT)", "count(*)", 4)} AS delay_rate
+FROM clean WHERE Origin = (
+  SELECT Origin FROM clean GROUP BY Origin ORDER BY count(*) DESC, Origin LIMIT 1)
+GROUP BY Origin, Date ORDER BY Date DESC""")
+
 _REPORT_MEASURES = (
     rounded_mean("CAST(sum(sev) AS BIGINT)", "count(*)", 4) + " AS delay_rate, "
     + rounded_mean("CAST(sum(ArrDelay) AS BIGINT)", "count(*)", 2) + " AS avg_delay_minutes, "
@@ -180,14 +199,13 @@ def apply_deliveries(spark: SparkSession, flights: DataFrame, store: KpiStore, t
 def upsert_airline_kpis_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply every delivery in load order to an empty airline table and return it.
 
-    Deliveries are applied as one ordered batch: per airline, the measures of
-    the last delivery holding its clean flights win, which is what upserting
-    them one at a time in load order leaves.  One aggregation by
-    (airline, delivery), one ``max_by`` per airline, one upsert.
+    Deliveries are upserted one load month after the other.  Within a month, the
+    measures of the last delivery holding an airline's clean flights win, which is
+    what upserting them one at a time leaves.
     """
     store = fresh_store(spark, fresh_dir(spark, "by-delivery"))
     apply_deliveries(spark, read_flight_rows(spark, data_dir), store, "delays_by_airline",
-                     {"airline": "Airline"})
+                     {"airline": "Airline"}, chunk="month")
     return store.read("delays_by_airline")
 
 
@@ -202,12 +220,12 @@ WHERE rn = 1""")
 def upsert_airport_days_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply every delivery in load order to an empty airport-and-date table.
 
-    Each step rewrites only the airports the delivery touches; applying the
-    deliveries as one ordered batch touches each airport once.
+    Deliveries are upserted one load month after the other, and each step writes
+    only the airports that its deliveries touch.
     """
     store = fresh_store(spark, fresh_dir(spark, "by-delivery"))
     apply_deliveries(spark, read_flight_rows(spark, data_dir), store, "delays_by_airport",
-                     {"airport_code": "Origin", "flight_date": "Date"})
+                     {"airport_code": "Origin", "flight_date": "Date"}, chunk="month")
     return store.read("delays_by_airport")
 
 

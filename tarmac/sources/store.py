@@ -4,19 +4,17 @@ A store is a folder holding one folder per table.  Tables have a primary key;
 writing a batch *upserts*: keys in the batch replace stored rows, other
 stored keys stay, and measures are replaced, never added up.
 
-Two layouts, chosen by the table spec:
-
-* **Snapshot tables** (no partition column): every write produces a new
-  version folder ``version-<n>``; a ``_COMMITTED`` marker written after the
-  data makes it current.  Readers take the greatest committed version, so a
-  reader sees the old rows or the new rows, never a half-written table, and an
-  interrupted write leaves an uncommitted folder that is ignored.
-* **Partitioned tables** (``partition_by`` set, the airport table): one folder
-  per airport; a write merges and rewrites only the airports present in the
-  batch (dynamic partition overwrite), with rows sorted by date descending
-  inside each airport.  The merged rows are staged first in a work folder and
-  the table is overwritten from that copy, so the plan never reads the path it
-  overwrites and a repeat from the staged copy repairs an interrupted commit.
+Every write produces a new version folder ``version=<n>``, and a ``_COMMITTED``
+marker written after the data makes it current.  Nothing is rewritten in place, so
+a reader sees the old rows or the new rows, never a half-written table, and an
+interrupted write leaves an uncommitted folder that is ignored.  What a version
+holds depends on the table spec:
+
+* **Snapshot tables** (no partition column): all rows.  Readers take the newest
+  committed version.
+* **Partitioned tables** (``partition_by`` set, the airport table): all rows of the
+  airports that the batch touches, one folder per airport, dates descending.
+  Readers take each airport from the newest committed version that has it.
 
 Upserts check the batch before writing: a NULL key, a key present twice or a
 value that does not fit the stored type fails the write and leaves the table
@@ -31,10 +29,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.operators.components import reliable_checkpoint
 from tarmac.schemas import KPI_TABLES, TableSpec
 
 COMMIT_MARKER = "_COMMITTED"
-VERSION_PREFIX = "version-"
+VERSION_PREFIX = "version="
 INT_MAX = 2_147_483_647
 
 
@@ -144,8 +143,8 @@ def check_batch(batch: DataFrame, spec: TableSpec) -> None:
 class KpiStore:
     """Keyed KPI tables under ``root`` (any Hadoop-compatible folder)."""
 
-    # Committed versions kept per snapshot table: the current one and the one
-    # before it, which a reader that started before the last commit may still read.
+    # Committed versions kept: the current one and the one before it, which a
+    # reader that started before the last commit may still read.
     KEEP_VERSIONS = 2
 
     def __init__(self, spark: SparkSession, root: str, tables: tuple[TableSpec, ...] = KPI_TABLES):
@@ -167,9 +166,9 @@ class KpiStore:
         for spec in self.tables.values():
             tdir = self.table_dir(spec.name)
             make_dirs(self.spark, tdir)
-            if spec.partition_by is None and self._current_version(spec) is None:
+            if spec.partition_by is None and not self._committed(spec):
                 empty = self.spark.createDataFrame([], spec.schema)
-                self.commit_snapshot(self.write_version(empty, spec))
+                self.commit_staged(self.write_version(empty, spec), spec.name)
 
     # reading ------------------------------------------------------------------
 
@@ -177,93 +176,95 @@ class KpiStore:
         return [d for d in list_dirs(self.spark, self.table_dir(spec.name))
                 if d.startswith(VERSION_PREFIX)]
 
-    def _current_version(self, spec: TableSpec) -> str | None:
-        """The newest committed version (checked newest first)."""
-        for v in reversed(self._versions(spec)):
-            if path_exists(self.spark, f"{self.table_dir(spec.name)}/{v}/{COMMIT_MARKER}"):
-                return v
-        return None
+    def _committed(self, spec: TableSpec) -> list[str]:
+        """Folders of the committed versions, newest first."""
+        folders = [f"{self.table_dir(spec.name)}/{v}" for v in reversed(self._versions(spec))]
+        return [f for f in folders if path_exists(self.spark, f"{f}/{COMMIT_MARKER}")]
+
+    def _current_folders(self, spec: TableSpec) -> list[str]:
+        """Folders that together hold the table's current rows."""
+        versions = self._committed(spec)
+        if spec.partition_by is None:
+            return versions[:1]
+        folders, seen = [], set()
+        for version in versions:
+            parts = [p for p in list_dirs(self.spark, version) if "=" in p]
+            fresh = [p for p in parts if p not in seen]
+            folders += [version] if len(fresh) == len(parts) else [f"{version}/{p}" for p in fresh]
+            seen.update(fresh)
+        return folders
 
     def read(self, name: str) -> DataFrame:
         """The table's current rows with the declared schema (so a code such as
         '001' stays text and a header-only table still has every column)."""
         spec = self.spec(name)
-        if spec.partition_by is None:
-            version = self._current_version(spec)
-            if version is None:
+        if not path_exists(self.spark, self.table_dir(name)):
+            raise StoreError(f"{name}: table does not exist; call create_kpi_tables first")
+        folders = self._current_folders(spec)
+        if not folders:
+            if spec.partition_by is None:
                 raise StoreError(f"{name}: table does not exist; call create_kpi_tables first")
-            path = f"{self.table_dir(name)}/{version}"
-        else:
-            path = self.table_dir(name)
-            if not path_exists(self.spark, path):
-                raise StoreError(f"{name}: table does not exist; call create_kpi_tables first")
-        df = self.spark.read.schema(spec.schema).parquet(path)
+            return self.spark.createDataFrame([], spec.schema)
+        df = self.spark.read.schema(spec.schema).option("basePath", self.table_dir(name)) \
+            .parquet(*folders)
+        if spec.partition_by:
+            # Keys are never NULL, but an empty partition value is read back as NULL.
+            df = df.withColumn(spec.partition_by, F.coalesce(spec.partition_by, F.lit("")))
         return df.select(*spec.columns)
 
     # writing ------------------------------------------------------------------
 
     def write_version(self, rows: DataFrame, spec: TableSpec) -> str:
+        """Write ``rows`` as the next version, which stays invisible until it is committed."""
         existing = self._versions(spec)
         n = int(existing[-1][len(VERSION_PREFIX):]) + 1 if existing else 1
-        version = f"{VERSION_PREFIX}{n:012d}"
-        path = f"{self.table_dir(spec.name)}/{version}"
+        path = f"{self.table_dir(spec.name)}/{VERSION_PREFIX}{n:012d}"
         self._written.setdefault(spec.name, []).append(path)
-        rows.write.mode("errorifexists").parquet(path)
+        if spec.partition_by is None:
+            rows.write.mode("errorifexists").parquet(path)
+        else:
+            write_clustered(rows, path, spec)
         return path
 
-    def commit_snapshot(self, path: str) -> None:
-        """Make a written version current, then remove versions this store
-        object wrote earlier in this run, beyond the last ``KEEP_VERSIONS``."""
-        write_marker(self.spark, f"{path}/{COMMIT_MARKER}")
-        for name, written in self._written.items():
-            if path in written:
-                done = written[: written.index(path) + 1]
-                for old in done[: -self.KEEP_VERSIONS]:
-                    remove_path(self.spark, old)
-                self._written[name] = done[-self.KEEP_VERSIONS:] + written[written.index(path) + 1:]
-
-    def stage_upsert(self, batch: DataFrame, name: str, work_dir: str,
-                     checked: bool = False) -> str:
-        """Check the batch and write the merged rows, not yet visible to readers.
-
-        For a snapshot table the merged rows are written straight into the
-        next version folder, which stays invisible until ``commit_staged``;
-        for a partitioned table they are the new contents of the partitions
-        the batch touches, written to ``work_dir``.  Returns the staged path.
-        ``checked`` skips the key checks for a batch the caller has checked.
-        """
+    def stage_upsert(self, batch: DataFrame, name: str, checked: bool = False) -> str:
+        """Check the batch and write the merged rows as a version not yet visible to readers.
+
+        Returns the version's folder for :meth:`commit_staged`.  ``checked`` skips the key
+        checks for a batch the caller has checked; such a batch should be cheap to read
+        again, as it is used more than once."""
         spec = self.spec(name)
         if not checked:
+            batch = reliable_checkpoint(batch)
             check_batch(batch, spec)
         new = conform_to_table(batch, spec)
         stored = self.read(name)
-        if spec.partition_by is None:
-            merged = stored.join(new.select(*spec.key), list(spec.key), "left_anti").unionByName(new)
-            return self.write_version(merged, spec)
-        touched = new.select(spec.partition_by).distinct()
-        stored_touched = stored.join(touched, spec.partition_by, "left_semi")
-        merged = stored_touched.join(new.select(*spec.key), list(spec.key), "left_anti") \
-            .unionByName(new)
-        staged = f"{work_dir.rstrip('/')}/staged-{spec.name}-{uuid.uuid4().hex[:8]}"
-        merged.write.mode("errorifexists").parquet(staged)
-        return staged
+        if spec.partition_by:
+            touched = new.select(spec.partition_by).distinct()
+            stored = stored.join(touched, spec.partition_by, "left_semi")
+        merged = stored.join(new.select(*spec.key), list(spec.key), "left_anti").unionByName(new)
+        return self.write_version(merged, spec)
 
     def commit_staged(self, staged: str, name: str) -> None:
-        """Make staged rows the table's rows: commit the staged version of a
-        snapshot table, or overwrite the touched partitions from the staged
-        copy.  Repeating it after an interruption gives the same table."""
-        spec = self.spec(name)
-        if spec.partition_by is None:
-            self.commit_snapshot(staged)
-        else:
-            rows = self.spark.read.schema(spec.schema).parquet(staged).select(*spec.columns)
-            write_clustered(rows, self.table_dir(name), spec)
-
-    def upsert(self, batch: DataFrame, name: str, work_dir: str | None = None) -> None:
+        """Make a written version current.  Repeating it changes nothing."""
+        write_marker(self.spark, f"{staged}/{COMMIT_MARKER}")
+        self._prune(self.spec(name))
+
+    def _prune(self, spec: TableSpec) -> None:
+        """Remove what this store object wrote in this run and ``KEEP_VERSIONS`` newer
+        versions have replaced."""
+        written = set(self._written.get(spec.name, []))
+        newer: dict[str, int] = {}
+        for version in self._committed(spec):
+            parts = [""] if spec.partition_by is None else \
+                [p for p in list_dirs(self.spark, version) if "=" in p]
+            for part in parts:
+                newer[part] = newer.get(part, 0) + 1
+                if newer[part] > self.KEEP_VERSIONS and version in written:
+                    remove_path(self.spark, f"{version}/{part}".rstrip("/"))
+
+    def upsert(self, batch: DataFrame, name: str) -> None:
         """Upsert ``batch`` (rows with the table's key and measures) into ``name``."""
-        work = work_dir or f"{self.root}/_work"
-        staged = self.stage_upsert(batch, name, work)
-        self.commit_staged(staged, name)
+        self.commit_staged(self.stage_upsert(batch, name), name)
 
     # scans for the reports ----------------------------------------------------
 
@@ -279,9 +280,17 @@ class KpiStore:
         return self.read("delays_by_airport").select(
             "airport_code", "flight_date", "delay_rate", "avg_delay_minutes", "total_flights")
 
+    def scan_airport_days(self, airport_code: str) -> DataFrame:
+        """All stored days of one airport, latest date text first.
+
+        The code must match exactly; one that isn't stored gives no rows.  Only that
+        airport's folder is read."""
+        return self.read("delays_by_airport").where(F.col("airport_code") == airport_code) \
+            .orderBy(F.desc("flight_date"))
+
 
 def write_clustered(rows: DataFrame, path: str, spec: TableSpec) -> None:
-    """Overwrite only the partitions present in ``rows``, one folder per
+    """Write ``rows`` into the new folder ``path``, one folder per
     ``spec.partition_by`` value, rows sorted by ``spec.sort_desc`` descending.
 
     Rows are hash-partitioned by the partition column first so each airport is
@@ -294,10 +303,7 @@ def write_clustered(rows: DataFrame, path: str, spec: TableSpec) -> None:
     laid_out = rows.repartition(n, p)
     if spec.sort_desc:
         laid_out = laid_out.sortWithinPartitions(p, F.desc(spec.sort_desc))
-    (laid_out.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(p)
-     .parquet(path))
+    laid_out.write.mode("errorifexists").partitionBy(p).parquet(path)
 
 
 def create_kpi_tables(spark: SparkSession, root: str,
@@ -308,9 +314,9 @@ def create_kpi_tables(spark: SparkSession, root: str,
     return store
 
 
-def upsert_by_key(df: DataFrame, store: KpiStore, name: str, work_dir: str | None = None) -> None:
+def upsert_by_key(df: DataFrame, store: KpiStore, name: str) -> None:
     """Upsert ``df`` into table ``name``: matching keys replaced, other keys kept."""
-    store.upsert(df, name, work_dir)
+    store.upsert(df, name)
 
 
 def fresh_store(spark: SparkSession, parent: str, label: str = "kpi-store") -> KpiStore:

@@ -4,6 +4,8 @@ job scans the flights once, and no Python runs in the KPI plans."""
 
 from __future__ import annotations
 
+import re
+
 from tarmac.operators import kpis
 from tarmac.operators.clean import clean_flights
 from tarmac.plans.publish import KPI_INPUT_COLUMNS
@@ -48,11 +50,10 @@ def test_airport_filter_prunes_stored_partitions(spark, small_dir, scratch):
     from tarmac.sources.store import fresh_store
 
     store = fresh_store(spark, scratch)
-    publish_kpis(spark, read_flight_rows(spark, small_dir), store, f"{store.root}/_runs/one",
-                 tables=("delays_by_airport",))
+    publish_kpis(spark, read_flight_rows(spark, small_dir), store, f"{store.root}/_runs/one")
     one = store.read("delays_by_airport").where(F.col("airport_code") == "VNR")
     plan = _plan(one)
-    assert "PartitionFilters: [isnotnull(airport_code" in plan and "(airport_code" in plan
+    assert re.search(r"PartitionFilters: \[[^]]*coalesce\(airport_code[^]]* = VNR", plan)
     assert one.count() > 0
     assert one.where(F.col("airport_code") != "VNR").count() == 0
 

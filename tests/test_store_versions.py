@@ -16,8 +16,7 @@ def test_uncommitted_version_is_invisible(spark, scratch):
     store = KpiStore(spark, scratch, tables=(DELAYS_BY_AIRLINE,))
     store.create_kpi_tables()
     store.upsert(_airlines(spark, [("A", 1, 1.0, 0.1)]), "delays_by_airline")
-    staged = store.stage_upsert(_airlines(spark, [("A", 2, 2.0, 0.2)]), "delays_by_airline",
-                                f"{scratch}/_work")
+    staged = store.stage_upsert(_airlines(spark, [("A", 2, 2.0, 0.2)]), "delays_by_airline")
     assert [tuple(r) for r in store.read("delays_by_airline").collect()] == [("A", 1, 1.0, 0.1)]
     store.commit_staged(staged, "delays_by_airline")
     assert [tuple(r) for r in store.read("delays_by_airline").collect()] == [("A", 2, 2.0, 0.2)]
@@ -36,3 +35,66 @@ def test_only_versions_of_this_run_are_pruned(spark, scratch):
     written_by_second = [v for v in after if v not in before]
     assert len(written_by_second) == KpiStore.KEEP_VERSIONS
     assert second.read("delays_by_airline").first().total_flights == 5
+
+
+def _airport_days(spark, rows):
+    return spark.createDataFrame(rows, "airport_code string, flight_date string, "
+                                       "total_flights bigint, avg_delay_minutes double, delay_rate double")
+
+
+def _airport_rows(store):
+    return sorted(tuple(r)[:3] for r in store.read("delays_by_airport").collect())
+
+
+def test_airport_rewrite_is_invisible_until_committed_and_survives_a_stop(spark, scratch):
+    store = KpiStore(spark, scratch)
+    store.create_kpi_tables()
+    assert _airport_rows(store) == []
+    store.upsert(_airport_days(spark, [("A", "d1", 1, 1.0, 0.1), ("A", "d2", 2, 1.0, 0.1),
+                                       ("B", "d1", 3, 1.0, 0.1), ("", "d1", 4, 1.0, 0.1)]),
+                 "delays_by_airport")
+    old = [("", "d1", 4), ("A", "d1", 1), ("A", "d2", 2), ("B", "d1", 3)]
+    assert _airport_rows(store) == old
+    batch = _airport_days(spark, [("A", "d2", 20, 1.0, 0.1), ("", "d2", 5, 1.0, 0.1)])
+    reader = store.read("delays_by_airport")
+    # A writer that stops after writing leaves a version that nobody reads.
+    KpiStore(spark, scratch).stage_upsert(batch, "delays_by_airport")
+    assert _airport_rows(store) == old
+    store.upsert(batch, "delays_by_airport")
+    assert sorted(tuple(r)[:3] for r in reader.collect()) == old
+    assert _airport_rows(store) == [("", "d1", 4), ("", "d2", 5), ("A", "d1", 1), ("A", "d2", 20),
+                                    ("B", "d1", 3)]
+    newest = list_dirs(spark, store.table_dir("delays_by_airport"))[-1]
+    written = list_dirs(spark, f"{store.table_dir('delays_by_airport')}/{newest}")
+    assert "airport_code=B" not in written and "airport_code=A" in written
+    assert [r.flight_date for r in store.scan_airport_days("A").collect()] == ["d2", "d1"]
+    assert store.scan_airport_days("a").count() == 0
+
+
+def test_replaced_airport_versions_are_pruned(spark, scratch):
+    store = KpiStore(spark, scratch)
+    store.create_kpi_tables()
+    store.upsert(_airport_days(spark, [("A", "d1", 1, 1.0, 0.1), ("B", "d1", 3, 1.0, 0.1)]),
+                 "delays_by_airport")
+    for n in range(2, 5):
+        store.upsert(_airport_days(spark, [("A", "d1", n, 1.0, 0.1)]), "delays_by_airport")
+    table = store.table_dir("delays_by_airport")
+    kept = [v for v in list_dirs(spark, table) if "airport_code=A" in list_dirs(spark, f"{table}/{v}")]
+    assert len(kept) == KpiStore.KEEP_VERSIONS
+    assert _airport_rows(store) == [("A", "d1", 4), ("B", "d1", 3)]
+
+
+def test_upsert_computes_its_batch_once(spark, scratch):
+    """The batch's source is read once, however often checks and merge use the batch."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    store = KpiStore(spark, scratch)
+    store.create_kpi_tables()
+    batch = _airport_days(spark, [("A", "d1", 1, 1.0, 0.1), ("B", "d1", 3, 1.0, 0.1)])
+    store.upsert(batch.mapInArrow(count, batch.schema), "delays_by_airport")
+    assert seen.value == 2
