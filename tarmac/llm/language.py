@@ -27,6 +27,8 @@ ORDER = 4
 SAMPLE_DOCUMENTS = 1200
 #: Letters after which more text adds no confidence.
 CONFIDENT_LETTERS = 60
+#: Bits a letter that a text may need beyond the worst labelled one before it is rejected.
+SPARE_BITS = 2.0
 #: Characters that a task scores at a time, or one longer text.
 CHUNK_CHARS = 1_000_000
 #: Result for a text without letters.
@@ -201,8 +203,8 @@ def fit_languages(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS)
 
     About ``sample_documents`` texts of each language are used, drawn by a hash of
     ``doc_id``; so the models and their size don't grow with the input.  A tenth of
-    them is kept for calibration: a language's limit is above what any of its
-    calibration texts needs.  Without labelled rows there are no languages.
+    them is kept for calibration: a language's limit is ``SPARE_BITS`` above what any of
+    its calibration texts needs.  Without labelled rows there are no languages.
     """
     labelled = labelled.select("doc_id", "text", "lang").where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -221,7 +223,7 @@ def fit_languages(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS)
     held = identify(sample.where(for_limits), scorer)
     worst = {row["lang"]: row["worst"] for row in held.where(F.col("lang") == F.col("lang_pred"))
              .groupBy("lang").agg(F.max("bits").alias("worst")).collect()}
-    scorer.limits = np.array([1.5 * worst.get(name, np.inf) for name in scorer.languages])
+    scorer.limits = np.array([worst.get(name, np.inf) + SPARE_BITS for name in scorer.languages])
     return scorer
 
 
@@ -268,9 +270,5 @@ def document_languages(spark, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     learnt = F.coalesce(for_learning(F.col("doc_id")), F.lit(False))
     scorer = fit_languages(documents.where(learnt))
-    return _without_text(identify(documents.select("doc_id", "text"), scorer)) \
+    return identify(documents.select("doc_id", "text"), scorer) \
         .select("doc_id", (~learnt).alias("held_out"), "lang_pred", "score", "rejected")
-
-
-def _without_text(df: DataFrame) -> DataFrame:
-    return df.drop("text")
