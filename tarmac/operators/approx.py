@@ -8,7 +8,6 @@ partially aggregated before the shuffle.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

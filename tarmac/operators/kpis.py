@@ -68,6 +68,14 @@ def departure_hour_delay_profile(df: DataFrame) -> DataFrame:
     return group_kpis(df, {"dep_hour": (F.col("CRSDepTime") / 100).cast("int")})
 
 
+def route_kpis_by_distance_band(df: DataFrame) -> DataFrame:
+    """Measures per distance band and carrier code: short routes are below 500 miles,
+    medium ones below 1500."""
+    band = F.when(F.col("Distance") < 500, "short").when(F.col("Distance") < 1500, "medium") \
+        .otherwise("long")
+    return group_kpis(df, {"distance_band": band, "carrier_code": "UniqueCarrier"})
+
+
 def delay_kpi_rollup(df: DataFrame) -> DataFrame:
     """Measures at four levels in one pass: (airline, weekday), airline, weekday, all.
 

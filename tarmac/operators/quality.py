@@ -19,6 +19,8 @@ from tarmac.functions.measures import round_measure
 from tarmac.sources.tables import bounded_broadcast, spread_small_input
 
 MAX_DIMENSION_ROWS = 1_000_000
+# Hashes of 8 bytes each.
+MAX_REPEATED_HASHES = 4_000_000
 
 
 def flight_input_profile(flights: DataFrame) -> DataFrame:
@@ -58,8 +60,9 @@ def flight_input_profile(flights: DataFrame) -> DataFrame:
     )
     names = flights.sparkSession.createDataFrame(
         [(i, f.name) for i, f in enumerate(fields)], "i int, column_name string")
-    return F.broadcast(names).join(per_column, "i").select(
-        "column_name", "rows", "non_null", "nan_values", "distinct_values")
+    counts = ["rows", "non_null", "nan_values", "distinct_values"]
+    return names.join(per_column, "i", "left").select(
+        "column_name", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts])
 
 
 def _known_codes(airports: DataFrame) -> DataFrame:
@@ -80,24 +83,39 @@ QUALITY_RULES = [
 ]
 
 
+def rows_with_repeated_hash(flights: DataFrame) -> DataFrame:
+    """The rows whose 64-bit hash occurs more than once: all repeated rows, and few others.
+
+    Only hashes are shuffled to find them.  The repeated hashes are broadcast when
+    their number is within bounds; above it, the rows are shuffled by their hash."""
+    hashed = flights.withColumn("_hash", F.xxhash64(*[F.col(f"`{c}`") for c in flights.columns]))
+    repeated = hashed.groupBy("_hash").count().where("count > 1").select("_hash")
+    return hashed.join(bounded_broadcast(repeated, MAX_REPEATED_HASHES), "_hash", "left_semi") \
+        .drop("_hash")
+
+
+def count_repeated_rows(flights: DataFrame) -> DataFrame:
+    """One row, ``repeated_row``: rows beyond the first of each distinct row."""
+    suspects = rows_with_repeated_hash(flights)
+    copies = suspects.groupBy(*[F.col(f"`{c}`") for c in flights.columns]).count()
+    return copies.agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("bigint")
+                      .alias("repeated_row"))
+
+
 def flight_rows_quality_checks(flights: DataFrame, airports: DataFrame,
                                carriers: DataFrame) -> DataFrame:
     """Rows failing each feed rule (every rule is reported, 0 when none fail).
 
-    One scan and one shuffle: the feed is first reduced to its distinct rows
-    with their repeat counts (partial aggregation collapses copies map-side);
-    ``repeated_row`` is the sum of counts minus one, and every row rule is
-    evaluated once per distinct row, after broadcast look-ups of airport codes
-    and carrier names, and weighted by the count.
+    Row rules are counted in the scan, after broadcast look-ups of airport codes
+    and carrier names, and need no shuffle.  Repeated rows are counted apart
+    (see ``count_repeated_rows``).
     """
     codes = _known_codes(airports)
     names = bounded_broadcast(
         carriers.select(F.col("carrier_code").alias("_cc"), F.col("carrier_name").alias("_cn")),
         MAX_DIMENSION_ROWS)
-    distinct_rows = flights.groupBy(*[F.col(f"`{c}`") for c in flights.columns]).agg(
-        F.count(F.lit(1)).alias("_copies"))
     looked_up = (
-        distinct_rows
+        flights
         .join(codes.select(F.col("airport_code").alias("_o")), F.col("Origin") == F.col("_o"), "left")
         .join(codes.select(F.col("airport_code").alias("_d")), F.col("Dest") == F.col("_d"), "left")
         .join(names, F.col("UniqueCarrier") == F.col("_cc"), "left")
@@ -116,10 +134,8 @@ def flight_rows_quality_checks(flights: DataFrame, airports: DataFrame,
         "airline_not_canonical": ~F.col("Airline").eqNullSafe(F.col("_cn")),
     }
     counts = looked_up.agg(
-        *[F.coalesce(F.sum(F.when(F.coalesce(cond, F.lit(False)), F.col("_copies"))), F.lit(0))
-          .cast("bigint").alias(rule) for rule, cond in flags.items()],
-        F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("bigint").alias("repeated_row"),
-    )
+        *[F.coalesce(F.count_if(cond), F.lit(0)).cast("bigint").alias(rule)
+          for rule, cond in flags.items()]).crossJoin(count_repeated_rows(flights))
     stacked = ", ".join(f"'{r}', `{r}`" for r in QUALITY_RULES)
     return counts.selectExpr(f"stack({len(QUALITY_RULES)}, {stacked}) AS (rule, failing_rows)") \
         .select("rule", F.col("failing_rows").cast("bigint"))

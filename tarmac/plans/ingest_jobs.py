@@ -16,8 +16,9 @@ def run_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     that table."""
     out = fresh_dir(spark, "ingest")
     lines = read_flight_lines(spark, data_dir).select("source_file", "line_no", "line")
-    csv_lines.write_ingest(csv_lines.classify_lines(lines), out)
-    return spark.read.parquet(out)
+    classified = csv_lines.classify_lines(lines)
+    csv_lines.write_ingest(classified, out)
+    return spark.read.schema(classified.schema).parquet(out)
 
 
 def ingest_flight_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,8 +32,8 @@ def quarantine_flight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _plain_regex(pattern: str) -> str:
-    """The same pattern without possessive quantifiers (for engines without them)."""
-    return pattern.replace("*+", "*").replace("++", "+").replace("?+", "?")
+    """The same pattern for engines without possessive quantifiers, whose ``$`` is the very end."""
+    return pattern.replace("*+", "*").replace("++", "+").replace("?+", "?").replace(r"\z", "$")
 
 
 def _classified_sql() -> str:

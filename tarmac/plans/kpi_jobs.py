@@ -65,6 +65,16 @@ DELAYS_BY_ROUTE_SQL = with_clean(
     kpi_select("Origin AS origin_code, Dest AS dest_code", "Origin, Dest"))
 
 
+def route_kpis_by_distance_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay KPIs per carrier on short, medium and long routes."""
+    return kpis.route_kpis_by_distance_band(_clean(spark, data_dir))
+
+
+ROUTE_KPIS_BY_DISTANCE_BAND_SQL = with_clean(kpi_select(
+    """CASE WHEN Distance < 500 THEN 'short' WHEN Distance < 1500 THEN 'medium' ELSE 'long' END
+  AS distance_band, UniqueCarrier AS carrier_code""", "1, 2"))
+
+
 def delays_by_airline_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delay KPIs per airline and weekday."""
     return kpis.delays_by_airline_weekday(_clean(spark, data_dir))

@@ -37,7 +37,7 @@ MAX_BROADCAST_FILES = 200_000
 # One CSV field: a quoted field (with "" escapes) or an unquoted one without quotes or commas.
 _FIELD = r'(?:"(?:[^"]|"")*+"|[^",]*+)'
 # A whole line, with a comma put in front of it, is a sequence of ",field".
-WELL_FORMED_LINE = rf"^(?:,{_FIELD})++$"
+WELL_FORMED_LINE = rf"^(?:,{_FIELD})++\z"
 EACH_FIELD = rf',("(?:[^"]|"")*+"|[^",]*+)'
 
 # Field values a numeric column accepts: empty, NA or a plain number, quoted or not.
@@ -63,7 +63,7 @@ def _field_pattern(dtype: T.DataType) -> str:
 
 # A well-formed line (with a comma put in front) whose numeric fields all hold
 # accepted values: one regex decides what would otherwise take a check per field.
-VALID_LINE = "^" + "".join("," + _field_pattern(t) for _, t in FLIGHT_FIELDS) + "$"
+VALID_LINE = "^" + "".join("," + _field_pattern(t) for _, t in FLIGHT_FIELDS) + r"\z"
 
 
 def _is_missing(v: Column) -> Column:

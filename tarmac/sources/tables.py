@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.operators.components import reliable_checkpoint
 from tarmac.schemas import (
     AIRPORTS_SCHEMA,
     CARRIERS_SCHEMA,
@@ -53,10 +54,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Broadcast ``df`` only after checking it has at most ``max_rows`` rows.
 
+    It is checkpointed first, so that counting and joining it compute it once.
+
     Dimension tables (airports, carriers) are small today, but their size is
     not promised, so the hint is given only behind a count; above the bound
     the join stays a shuffle join (and AQE may still switch it at run time).
     """
+    df = reliable_checkpoint(df)
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
 

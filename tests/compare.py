@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["flight_rows", "flight_lines", "airports", "carriers", "events"]
+TABLES = ["flight_rows", "flight_lines", "runway_times", "airports", "carriers", "events"]
 
 
 def data_root() -> str:

@@ -13,18 +13,20 @@ from tarmac.plans import (
     quality_jobs,
     store_jobs,
     trend_jobs,
+    turnaround_jobs,
 )
 from tests.compare import assert_same_rows
 
 ORDERED = {
     "airline_report", "airline_report_by_avg_delay", "weekday_report", "airport_report",
     "sort_by_delay_pct", "sort_by_avg_delay", "sort_by_weekday", "limit_airport_rows",
+    "airport_stored_days",
 }
 
 JOBS = [
     (module, name)
     for module in (kpi_jobs, quality_jobs, trend_jobs, network_jobs, store_jobs, operator_jobs,
-                   ingest_jobs)
+                   ingest_jobs, turnaround_jobs)
     for name in sorted(vars(module))
     if name.endswith("_SQL") and not name.startswith("_")
     and callable(getattr(module, name[: -len("_SQL")].lower(), None))

@@ -73,3 +73,24 @@ def test_every_data_line_lands_in_exactly_one_output(spark, small_dir):
     rejected = csv_lines.rejected_lines(table)
     keys = accepted.select("source_file", "line_no").unionByName(rejected.select("source_file", "line_no"))
     assert keys.count() == keys.distinct().count()
+
+
+def test_two_carriage_returns_are_not_a_line_end(spark):
+    """One carriage return is removed; a second one belongs to the last field (made-up lines)."""
+    from tarmac.schemas import FLIGHT_FIELDS
+    from tarmac.sources.csv_lines import classify_lines
+    header = ",".join(name for name, _ in FLIGHT_FIELDS)
+    values = ",".join("1" for _ in FLIGHT_FIELDS)
+    lines = spark.createDataFrame(
+        [("f", 1, header + "\r"), ("f", 2, values + "\r"), ("f", 3, values + "\r\r")],
+        "source_file string, line_no int, line string")
+    outcomes = {r.line_no: r.outcome for r in classify_lines(lines).collect()}
+    assert outcomes == {2: "accepted", 3: "rejected"}
+
+
+def test_no_lines_give_no_records(spark, small_dir, tmp_path):
+    from tarmac.plans.ingest_jobs import ingest_flight_csv, quarantine_flight_lines
+    lines = spark.read.parquet(f"{small_dir}/flight_lines.parquet").limit(0)
+    lines.write.parquet(f"{tmp_path}/flight_lines.parquet")
+    assert ingest_flight_csv(spark, str(tmp_path)).count() == 0
+    assert quarantine_flight_lines(spark, str(tmp_path)).count() == 0
