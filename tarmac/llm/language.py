@@ -136,8 +136,10 @@ class LanguageScorer:
         self.limits = np.full(len(models), np.inf)
 
     def _costs(self, packed: np.ndarray) -> np.ndarray:
-        return np.stack([-np.log2(self.models[name].probabilities(packed))
-                         for name in self.languages], axis=1).astype(np.float32)
+        costs = np.empty((len(packed), len(self.languages)), np.float32)
+        for at, name in enumerate(self.languages):
+            costs[:, at] = -np.log2(self.models[name].probabilities(packed))
+        return costs
 
     def bits(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Bits per symbol of each text under each language, and each text's symbols."""
