@@ -20,7 +20,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import count
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +32,13 @@ from pyspark.sql import types as T
 from tarmac.sources.tables import read_table
 
 #: Distinct pieces of text whose ids a task remembers before it starts afresh.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 300_000
+
+#: Pieces that one pair index holds; it needs about 300 bytes for each.
+INDEXED_PIECES = 100_000
 
 #: Tokens that a task decodes or returns at a time.
-CHUNK_TOKENS = 2_000_000
+CHUNK_TOKENS = 1_000_000
 
 SPACE = regex.compile(r"\s+")
 SEPARATORS = regex.compile(r"[\x1c-\x1f]")
@@ -160,8 +163,13 @@ class BpeCodec:
         return SPACE.split(text) if SEPARATORS.search(text) else text.split()
 
     def _learn_new_pieces(self) -> None:
-        """Encode the pieces met since the last call, all in one pair index."""
-        new = list(self.codes)[len(self.starts) - 1:]
+        """Encode the pieces met since the last call."""
+        new = list(islice(self.codes, len(self.starts) - 1, None))
+        for start in range(0, len(new), INDEXED_PIECES):
+            self._learn(new[start:start + INDEXED_PIECES])
+
+    def _learn(self, new: list[str]) -> None:
+        """Encode new pieces in one pair index."""
         words = [[] if piece[:1] == " " else self.word_pattern.findall(piece) for piece in new]
         raw = [word.encode() for piece in words for word in piece]
         ends = np.cumsum([len(word) for word in raw], dtype=np.int64)
@@ -177,14 +185,16 @@ class BpeCodec:
         self.starts = np.append(self.starts, ends + len(self.ids))
         self.ids = np.append(self.ids, ids)
 
-    def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
-        """Token ids of every text (none for a missing one)."""
+    def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """Token ids of every text (none for a missing one).
+
+        All texts are read before the first ids are returned."""
         if len(self.codes) > REMEMBERED_PIECES:
             self._forget()
         code = self.codes.__getitem__
-        coded = [np.fromiter(map(code, self._pieces(text or "")), np.int64) for text in texts]
+        coded = [np.fromiter(map(code, self._pieces(text or "")), np.int32) for text in texts]
         self._learn_new_pieces()
-        return [self._spell(pieces) for pieces in coded]
+        yield from map(self._spell, coded)
 
     def _spell(self, pieces: np.ndarray) -> np.ndarray:
         """Concatenate the ids of the given pieces."""
@@ -206,15 +216,17 @@ def load_codec(path: str) -> BpeCodec:
     return BpeCodec(path)
 
 
-def _slices(documents: Sequence[np.ndarray]) -> Iterator[slice]:
-    """Ranges of documents with about ``CHUNK_TOKENS`` tokens, or one longer document."""
-    start = total = 0
-    for at, ids in enumerate(documents):
-        if total and total + len(ids) > CHUNK_TOKENS:
-            yield slice(start, at)
-            start, total = at, 0
-        total += len(ids)
-    yield slice(start, len(documents))
+def _slices(documents: Iterable[np.ndarray]) -> Iterator[tuple[slice, list[np.ndarray]]]:
+    """Ranges of documents with about ``CHUNK_TOKENS`` tokens or more, and their ids."""
+    start, size, held = 0, 0, []
+    for at, ids in enumerate(documents, 1):
+        held.append(ids)
+        size += len(ids)
+        if size >= CHUNK_TOKENS:
+            yield slice(start, at), held
+            start, size, held = at, 0, []
+    if held:
+        yield slice(start, start + len(held)), held
 
 
 def encode_documents(df: DataFrame, vocabulary: str, text: str = "text",
@@ -230,10 +242,9 @@ def encode_documents(df: DataFrame, vocabulary: str, text: str = "text",
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = load_codec(vocabulary)
         for batch in batches:
-            ids = codec.encode(_texts(batch.column(text)))
-            for part in _slices(ids):
-                ends = np.append(0, np.cumsum([len(x) for x in ids[part]])).astype(np.int32)
-                flat = np.concatenate([np.empty(0, np.int32), *ids[part]])
+            for part, ids in _slices(codec.encode(_texts(batch.column(text)))):
+                ends = np.append(0, np.cumsum([len(x) for x in ids])).astype(np.int32)
+                flat = np.concatenate(ids)
                 columns = [batch.column(f.name)[part] for f in rest]
                 yield pa.RecordBatch.from_arrays(
                     [*columns, pa.ListArray.from_arrays(ends, flat)], schema.fieldNames())
@@ -255,16 +266,15 @@ def round_trip_digests(df: DataFrame, vocabulary: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = load_codec(vocabulary)
         for batch in batches:
-            ids = codec.encode(_texts(batch.column("text")))
-            decoded = [hashlib.sha256(text.as_buffer()).hexdigest()
-                       for part in _slices(ids) for text in codec.decode(ids[part])]
-            yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"),
-                pa.array([len(x) for x in ids], pa.int64()),
-                pa.array([hashlib.sha256(x.astype("<u4").tobytes()).hexdigest() for x in ids],
-                         pa.string()),
-                pa.array(decoded, pa.string()),
-            ], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+            for part, ids in _slices(codec.encode(_texts(batch.column("text")))):
+                yield pa.RecordBatch.from_arrays([
+                    batch.column("doc_id")[part],
+                    pa.array([len(x) for x in ids], pa.int64()),
+                    pa.array([hashlib.sha256(x.astype("<u4").tobytes()).hexdigest() for x in ids],
+                             pa.string()),
+                    pa.array([hashlib.sha256(text.as_buffer()).hexdigest()
+                              for text in codec.decode(ids)], pa.string()),
+                ], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     return df.select("doc_id", "text").mapInArrow(
         run, f"doc_id {df.schema['doc_id'].dataType.simpleString()}, n_tokens long, "
