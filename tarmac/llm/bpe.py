@@ -32,11 +32,14 @@ from pyspark.sql import types as T
 from tarmac.sources.tables import read_table
 
 #: Distinct pieces of text whose ids a task remembers before it starts afresh.
-REMEMBERED_PIECES = 300_000
+REMEMBERED_PIECES = 150_000
 
 #: Pieces that one pair index holds; it needs about 300 bytes for each.
 INDEXED_PIECES = 100_000
 
+#: Characters that a task encodes at a time, or one longer text.
+PART_CHARS = 8_000_000
+
 #: Tokens that a task decodes or returns at a time.
 CHUNK_TOKENS = 1_000_000
 
@@ -188,13 +191,23 @@ class BpeCodec:
     def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """Token ids of every text (none for a missing one).
 
-        All texts are read before the first ids are returned."""
-        if len(self.codes) > REMEMBERED_PIECES:
-            self._forget()
-        code = self.codes.__getitem__
-        coded = [np.fromiter(map(code, self._pieces(text or "")), np.int32) for text in texts]
+        Texts are taken in parts of about ``PART_CHARS`` characters, each with a pair index
+        of its own for the pieces that it is the first to use."""
+        coded, size = [], 0
+        for text in texts:
+            pieces = self._pieces(text or "")
+            coded.append(np.fromiter(map(self.codes.__getitem__, pieces), np.int32, len(pieces)))
+            size += len(text or "")
+            if size >= PART_CHARS:
+                yield from self._spell_all(coded)
+                coded, size = [], 0
+        yield from self._spell_all(coded)
+
+    def _spell_all(self, coded: list[np.ndarray]) -> Iterator[np.ndarray]:
         self._learn_new_pieces()
         yield from map(self._spell, coded)
+        if len(self.codes) > REMEMBERED_PIECES:
+            self._forget()
 
     def _spell(self, pieces: np.ndarray) -> np.ndarray:
         """Concatenate the ids of the given pieces."""
