@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from tarmac.session import shared_work_dir
 
 
+#: Links that one task handles in a step.
+LINKS_PER_TASK = 50_000
+
+
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Write ``df`` to the session's shared checkpoint folder and cut its lineage."""
     shared_work_dir(df.sparkSession)
@@ -32,15 +36,15 @@ def _large_star(edges: DataFrame) -> DataFrame:
     smallest = both.groupBy("node").agg(F.min("other").alias("m")) \
         .select("node", F.least("node", "m").alias("m"))
     return both.where("other > node").join(smallest, "node") \
-        .select(F.col("other").alias("hi"), F.col("m").alias("lo")).distinct()
+        .select(F.col("other").alias("hi"), F.col("m").alias("lo"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, tasks: int) -> DataFrame:
     """Connect every node and its smaller neighbours to the smallest of them."""
     smallest = edges.groupBy("hi").agg(F.min("lo").alias("m"))
     moved = edges.join(smallest, "hi").where("lo <> m") \
         .select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
-    return moved.union(smallest.select("hi", F.col("m").alias("lo"))).distinct()
+    return moved.union(smallest.select("hi", F.col("m").alias("lo"))).coalesce(tasks).distinct()
 
 
 def component_labels(edges: DataFrame) -> DataFrame:
@@ -55,7 +59,10 @@ def component_labels(edges: DataFrame) -> DataFrame:
     links = reliable_checkpoint(links)
     before = _fingerprint(links)
     while before[0]:
-        links = reliable_checkpoint(_small_star(_large_star(links)))
+        # Few links need few tasks; else every step leaves a file for each pair of tasks.
+        tasks = before[0] // LINKS_PER_TASK + 1
+        near = _large_star(links.coalesce(tasks)).coalesce(tasks)
+        links = reliable_checkpoint(_small_star(near, tasks).coalesce(tasks))
         after = _fingerprint(links)
         if after == before:
             break

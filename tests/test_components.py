@@ -8,7 +8,7 @@ from tarmac.operators import components
 def test_long_chain_and_odd_rows(spark, monkeypatch):
     steps = []
     star = components._small_star
-    monkeypatch.setattr(components, "_small_star", lambda links: steps.append(1) or star(links))
+    monkeypatch.setattr(components, "_small_star", lambda *args: steps.append(1) or star(*args))
     chain = [(n, n + 1) for n in range(400)]
     edges = spark.createDataFrame([*chain, (900, 901), (901, 900), (950, 950), (None, 5)],
                                   "a long, b long")
