@@ -43,7 +43,8 @@ def with_references(records: DataFrame) -> DataFrame:
     """Add ``digest``, ``bytes`` and ``refers_to`` to ``record_id, url, payload``.
 
     Of records with equal payloads of at least ``LEAST_SHARED_BYTES``, the one with the
-    largest id keeps its payload and the others refer to it.  A NULL payload is empty."""
+    largest id keeps its payload and the others refer to it.  A NULL payload is empty.
+    Records that share an id are told apart by their payloads."""
     sized = records.withColumn("payload", F.coalesce(F.col("payload").cast("binary"),
                                                      F.lit(b""))) \
         .withColumn("digest", F.sha1("payload")) \
@@ -53,8 +54,8 @@ def with_references(records: DataFrame) -> DataFrame:
                                                 F.min("record_id").alias("_least")) \
         .where("_least < refers_to").drop("_least")
     repeats = large.join(kept, ["digest", "bytes"]).where("record_id < refers_to") \
-        .select("record_id", "refers_to").distinct()
-    return sized.join(repeats, "record_id", "left")
+        .select("record_id", "digest", "refers_to").distinct()
+    return sized.join(repeats, ["record_id", "digest"], "left")
 
 
 def _record(record_id: int | None, url: str | None, payload: bytes, digest: str, size: int,

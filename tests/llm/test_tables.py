@@ -84,6 +84,15 @@ def test_archives_round_trip(spark):
     assert archives.read_archives(empty).count() == 0
 
 
+def test_records_that_share_an_id_keep_their_own_payload(spark):
+    first, second = "a" * 1500, "b" * 1500
+    df = spark.createDataFrame([(5, first), (5, second), (9, first), (None, second)],
+                               "record_id long, payload string")
+    found = {(r.record_id, bytes(r.payload).decode()): r.refers_to
+             for r in archives.with_references(df).collect()}
+    assert found == {(5, first): 9, (5, second): None, (9, first): None, (None, second): None}
+
+
 def test_archive_starts_with_its_dictionary():
     import io
     file = io.BytesIO()
