@@ -79,7 +79,8 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (5, 2, 1),
     rows = reliable_checkpoint(documents.select("doc_id", "source", "size", key.alias("_key")))
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes, weights, most_epochs).withColumnRenamed("source", "_source")
-    position = F.least(1 - F.exp(-F.col("_key")), F.lit(1 - 1e-9))
+    # Rises with the key, and spreads keys of small and large weights alike over the blocks.
+    position = F.least(F.col("_key") / (F.col("_key") + 1), F.lit(1 - 1e-9))
     ordered = with_total_before(rows, "source", position,
                                 [F.col("_key"), F.col("doc_id"), F.col("size")],
                                 F.col("size"), "_before")

@@ -29,6 +29,9 @@ from tarmac.sources.tables import read_table
 BINS = 512
 BAND_BINS = 8
 
+#: Shingles that one task sketches at a time, or one longer text.
+SKETCH_SHINGLES = 400_000
+
 #: Texts, and shingles of all of them, that one task compares with each other (about).
 BLOCK_TEXTS = 256
 BLOCK_SHINGLES = 400_000
@@ -73,12 +76,13 @@ def sketch_texts(df: DataFrame, words: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, start, held = batch.column("id"), 0, []
+            ids, start, size, held = batch.column("id"), 0, 0, []
             for at, found in enumerate(shingle_sets(batch.column("text"), words), 1):
                 held.append(found)
-                if at == len(ids) or sum(map(len, held[-1:])) > 200_000 or len(held) == 512:
+                size += len(found)
+                if at == len(ids) or size > SKETCH_SHINGLES or len(held) == 512:
                     yield _sketch_batch(ids[start:at], held)
-                    start, held = at, []
+                    start, size, held = at, 0, []
 
     return df.select("id", "text").mapInArrow(
         run, "id long, n_shingles long, set_hash binary, bands array<long>")
