@@ -1,16 +1,14 @@
-"""Near-duplicate embeddings, found with a navigable small-world graph per shard.
+"""Near-duplicate embeddings, found by comparing all vectors of a label.
 
-Vectors with the same label are dealt over shards of bounded size.  Each shard
-gets a hierarchical navigable small-world graph (Malkov and Yashunin), and all vectors
-of the label are looked up in every shard.  Part of each lookup is audited
-against a full comparison, and the search beam is widened until the audit
-passes.  Links count only when the cosine confirms them.
+Vectors with the same label are dealt over shards of bounded size, and every vector
+is compared with every shard of its label in matrix products.  At this shard size that
+takes less time than searching a navigable small-world graph of the shard, and no link is
+missed, however many copies a vector has.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -21,163 +19,11 @@ from tarmac.llm.vectors import pack, unpack, usable
 from tarmac.operators.components import component_labels, reliable_checkpoint
 from tarmac.sources.tables import read_table
 
-#: Vectors in a shard, and in a block that is looked up by one task.
+#: Vectors in a shard, and in a block that one task compares with it.
 SHARD_ROWS = 8192
 LOOKUP_ROWS = 2048
-#: Neighbours per vector and level; the lowest level has twice as many.
-NEIGHBOURS = 12
-#: Width of the first search, while building and when looking up.
-BEAM = 48
-#: Vectors of a lookup that are audited, and the share of their links that must be found.
-AUDITED = 48
-LEAST_RECALL = 0.995
-
-
-class SmallWorldGraph:
-    """Hierarchical navigable small-world graph over unit vectors."""
-
-    def __init__(self, vectors: np.ndarray):
-        self.vectors = vectors
-        # Levels follow from the position alone, so a rerun builds the same graph.
-        draws = np.random.default_rng(len(vectors)).random(len(vectors))
-        self.levels = (-np.log(1 - draws) / np.log(NEIGHBOURS)).astype(int)
-        self.links: list[dict[int, np.ndarray]] = [
-            {} for _ in range(int(self.levels.max(initial=0)) + 1)]
-        self.entry, self.top = 0, -1
-        for node in range(len(vectors)):
-            self._insert(node)
-
-    def _insert(self, node: int) -> None:
-        vector, level = self.vectors[node], int(self.levels[node])
-        start = self.entry
-        for at in range(self.top, level, -1):
-            start = self.search(vector, start, 1, at)[0][0]
-        for at in range(min(level, self.top), -1, -1):
-            near, scores = self.search(vector, start, BEAM, at)
-            chosen = self._spread(near, scores, NEIGHBOURS)
-            self.links[at][node] = chosen
-            most = NEIGHBOURS * (1 if at else 2)
-            for other in chosen.tolist():
-                linked = np.append(self.links[at][other], node)
-                if len(linked) > most:
-                    scores = self.vectors[linked] @ self.vectors[other]
-                    order = np.argsort(-scores)
-                    linked = self._spread(linked[order], scores[order], most)
-                self.links[at][other] = linked
-            start = near[0]
-        for at in range(self.top + 1, level + 1):
-            self.links[at][node] = np.empty(0, np.int64)
-        if level > self.top:
-            self.entry, self.top = node, level
-
-    def _spread(self, near: np.ndarray, scores: np.ndarray, most: int) -> np.ndarray:
-        """Up to ``most`` of ``near`` (nearest first) that lie in different directions,
-        filled up with the nearest others."""
-        if len(near) <= most:
-            return near
-        among = self.vectors[near] @ self.vectors[near].T
-        closest = np.full(len(near), -2.0)
-        chosen = []
-        for at in range(len(near)):
-            if closest[at] < scores[at]:
-                chosen.append(at)
-                if len(chosen) == most:
-                    break
-                np.maximum(closest, among[at], out=closest)
-        if len(chosen) < most:
-            others = np.setdiff1d(np.arange(len(near)), chosen)
-            chosen += others[:most - len(chosen)].tolist()
-        return near[chosen]
-
-    def search(self, vector: np.ndarray, start: int, width: int, level: int,
-               floor: float = 2.0) -> tuple[np.ndarray, np.ndarray]:
-        """Nodes near ``vector`` and their scores, best first.
-
-        Keeps the ``width`` best, and beyond them every node that scores ``floor`` or more."""
-        links = self.links[level]
-        seen = np.zeros(len(self.vectors), bool)
-        seen[start] = True
-        score = float(self.vectors[start] @ vector)
-        ahead, beam, found = [(-score, start)], [(score, start)], [(score, start)]
-        while ahead:
-            score, node = heappop(ahead)
-            if len(beam) >= width and -score < min(beam[0][0], floor):
-                break
-            near = links[node]
-            near = near[~seen[near]]
-            if not len(near):
-                continue
-            seen[near] = True
-            for score, other in zip((self.vectors[near] @ vector).tolist(), near.tolist()):
-                if len(beam) < width or score > beam[0][0] or score >= floor:
-                    heappush(ahead, (-score, other))
-                    found.append((score, other))
-                    heappush(beam, (score, other))
-                    if len(beam) > width:
-                        heappop(beam)
-        found.sort(reverse=True)
-        kept = [pair for at, pair in enumerate(found) if at < width or pair[0] >= floor]
-        scores, nodes = zip(*kept)
-        return np.array(nodes), np.array(scores)
-
-    def within(self, vector: np.ndarray, width: int, floor: float) -> np.ndarray:
-        """Nodes that score ``floor`` or more, as far as a beam of ``width`` finds them."""
-        start = self.entry
-        for at in range(self.top, 0, -1):
-            start = self.search(vector, start, 1, at)[0][0]
-        nodes, scores = self.search(vector, start, width, 0, floor)
-        return nodes[scores >= floor]
-
-
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-
-
-def build_graph(vectors: np.ndarray) -> tuple[bytes, bytes]:
-    """A graph as bytes: links of all levels as rows ``level, node, neighbour``; entry and top."""
-    graph = SmallWorldGraph(_unit(vectors))
-    rows = [np.stack([np.full(len(near), at), np.full(len(near), node), near])
-            for at, level in enumerate(graph.links) for node, near in level.items()]
-    return (np.concatenate(rows, axis=1).astype(np.int32).tobytes(),
-            np.array([graph.entry, graph.top]).tobytes())
-
-
-def load_graph(vectors: np.ndarray, links: bytes, ends: bytes) -> SmallWorldGraph:
-    """The graph that :func:`build_graph` made for the same vectors."""
-    graph = SmallWorldGraph.__new__(SmallWorldGraph)
-    graph.vectors = _unit(vectors)
-    graph.entry, graph.top = np.frombuffer(ends, np.int64).tolist()
-    levels, nodes, near = np.frombuffer(links, np.int32).reshape(3, -1).astype(np.int64)
-    graph.links = []
-    for at in range(graph.top + 1):
-        first, last = np.searchsorted(levels, [at, at + 1])
-        own, starts = np.unique(nodes[first:last], return_index=True)
-        order = np.argsort(nodes[first:last], kind="stable")
-        sorted_near = near[first:last][order]
-        starts = np.searchsorted(nodes[first:last][order], own)
-        level = dict(zip(own.tolist(), np.split(sorted_near, starts[1:])))
-        graph.links.append(level)
-    for node in range(len(vectors)):
-        graph.links[0].setdefault(node, np.empty(0, np.int64))
-    for level in graph.links[1:]:
-        level.setdefault(graph.entry, np.empty(0, np.int64))
-    return graph
-
-
-def _audited_links(graph: SmallWorldGraph, queries: np.ndarray, floor: float) -> list[np.ndarray]:
-    """For each query, the nodes of the shard within ``floor``.
-
-    The beam doubles until the audited queries find what a full comparison finds; once
-    it is as wide as the shard, everything is compared in full."""
-    sample = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
-    truth = (queries[sample] @ graph.vectors.T >= floor).sum()
-    width = BEAM
-    while width < len(graph.vectors):
-        found = sum(len(graph.within(queries[at], width, floor)) for at in sample)
-        if found >= LEAST_RECALL * truth:
-            return [graph.within(query, width, floor) for query in queries]
-        width *= 2
-    return [np.flatnonzero(graph.vectors @ query >= floor) for query in queries]
+#: Vectors of a block that are compared at a time, which bounds the memory for their links.
+COMPARED_ROWS = 128
 
 
 def _forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -195,21 +41,27 @@ def _forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         label = least
 
 
+def _links(own: np.ndarray, vectors: np.ndarray, owners: np.ndarray, queries: np.ndarray,
+           floor: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How many ``vectors`` of other ids have a cosine of ``floor`` or more with each of
+    ``queries``, and few links between ids that connect all that are linked."""
+    lengths, query_lengths = (np.linalg.norm(v, axis=1) for v in (vectors, queries))
+    counts, forests = np.zeros(len(owners), np.int64), []
+    for start in range(0, len(owners), COMPARED_ROWS):
+        part = slice(start, start + COMPARED_ROWS)
+        cosine = queries[part] @ vectors.T / (query_lengths[part, None] * lengths)
+        linked = (cosine >= floor) & (owners[part, None] != own)
+        counts[part] = linked.sum(axis=1)
+        at, near = np.nonzero(linked)
+        forests.append(_forest(owners[part][at], own[near]))
+    return counts, *_forest(*(np.concatenate(ends) for ends in zip(*forests)))
+
+
 def _look_up(batches: Iterator[pa.RecordBatch], floor: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for ids, data, links, ends, query_ids, query_data in zip(*batch.columns):
-            own, vectors = unpack(ids, data)
+        for ids, data, query_ids, query_data in zip(*batch.columns):
             owners, queries = unpack(query_ids, query_data)
-            graph = load_graph(vectors, links.as_py(), ends.as_py())
-            lengths, query_lengths = (np.linalg.norm(v, axis=1) for v in (vectors, queries))
-            counts, pairs = np.zeros(len(owners), np.int64), []
-            # A little below the bound, so that rounding in unit vectors loses no link.
-            for at, near in enumerate(_audited_links(graph, _unit(queries), floor - 1e-9)):
-                cosine = vectors[near] @ queries[at] / (lengths[near] * query_lengths[at])
-                near = near[(cosine >= floor) & (own[near] != owners[at])]
-                counts[at] = len(near)
-                pairs.append(own[near])
-            a, b = _forest(np.repeat(owners, counts), np.concatenate(pairs))
+            counts, a, b = _links(*unpack(ids, data), owners, queries, floor)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate([owners, a])), pa.array(np.concatenate([owners, b])),
                  pa.array(np.concatenate([counts, np.zeros(len(a), np.int64)]))],
@@ -230,19 +82,7 @@ def similar_vectors(vectors: DataFrame, least_cosine: float) -> DataFrame:
                           & F.col("id").isNotNull() & F.exists("vector", lambda x: x != 0)) \
         .select(F.concat_ws(":", F.size("vector"), "label").alias("group"),
                 F.col("id").cast("long").alias("id"), "vector")
-
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(len(batch)):
-                row = batch.slice(at, 1)
-                graph = build_graph(unpack(row["ids"][0], row["data"][0])[1])
-                yield pa.RecordBatch.from_arrays(
-                    [*row.columns, *(pa.array([part], pa.binary()) for part in graph)],
-                    [*row.schema.names, "links", "ends"])
-
-    packed = reliable_checkpoint(pack(sound, "group", SHARD_ROWS).drop("block"))
-    shards = reliable_checkpoint(packed.repartition(max(1, packed.count())).mapInArrow(
-        index, "group string, ids binary, data binary, links binary, ends binary"))
+    shards = reliable_checkpoint(pack(sound, "group", SHARD_ROWS).drop("block"))
     blocks = pack(sound, "group", LOOKUP_ROWS).select(
         "group", F.col("ids").alias("query_ids"), F.col("data").alias("query_data"))
     pairs = reliable_checkpoint(shards.join(blocks, "group").drop("group"))

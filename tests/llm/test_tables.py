@@ -141,3 +141,15 @@ def test_embedding_duplicates_equal_full_comparison(spark, monkeypatch, shard):
     assert np.mean([found[i].component_id == label[i] for i in range(400)]) >= 0.99
     assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i in range(500, 504))
     assert embedding_duplicates.similar_vectors(df.limit(0), 0.93).count() == 0
+
+
+def test_every_copy_of_an_embedding_is_linked_with_all_others(spark):
+    rng = np.random.default_rng(152)
+    vectors = rng.normal(size=(2000, 64))
+    copies = rng.choice(2000, 101, replace=False)
+    vectors[copies] = vectors[copies[0]]
+    df = spark.createDataFrame([(i, 0, v.tolist()) for i, v in enumerate(vectors)],
+                               "id long, label int, vector array<double>")
+    found = {r.id: r for r in embedding_duplicates.similar_vectors(df, 0.93).collect()}
+    assert {i for i, r in found.items() if r.n_links} == set(copies.tolist())
+    assert {(found[i].n_links, found[i].component_id) for i in copies.tolist()} == {(100, copies.min())}
