@@ -15,6 +15,7 @@ from tarmac.llm.language import fit_languages, for_learning, identify
 from tarmac.llm.mixing import mix_sources, sized_documents
 from tarmac.llm.near_duplicates import near_duplicates
 from tarmac.llm.personal_data import fit_field, mask_personal_data
+from tarmac.operators.components import reliable_checkpoint
 from tarmac.session import fresh_dir
 from tarmac.sources.tables import read_table
 
@@ -26,10 +27,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80% of its five-word shingles."""
+    """Keep one document of each group that shares 80% of its five-word shingles, and all
+    documents without an id."""
     kept = near_duplicates(docs.select(F.col("doc_id").alias("id"), "text")) \
         .where("kept AND id IS NOT NULL").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns) \
+        .union(docs.where("doc_id IS NULL"))
 
 
 def mask_people(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,9 +43,13 @@ def mask_people(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their target weights."""
-    copies = mix_sources(sized_documents(docs)).where("copies > 0").select("doc_id", "copies") \
-        .dropDuplicates(["doc_id"])
-    return docs.join(copies, "doc_id") \
+    # A document without an id is told from others by its whole row, which the mix hands back.
+    row = F.when(F.col("doc_id").isNull(), F.struct(*docs.columns))
+    sized = sized_documents(docs.withColumn("doc_id", F.struct("doc_id", row.alias("row"))))
+    mixed = reliable_checkpoint(mix_sources(sized).where("copies > 0").select("doc_id.*", "copies"))
+    copies = mixed.where("doc_id IS NOT NULL").select("doc_id", "copies").dropDuplicates(["doc_id"])
+    without_id = mixed.where("doc_id IS NULL").select("row.*", "copies")
+    return docs.join(copies, "doc_id").select(*docs.columns, "copies").union(without_id) \
         .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))) \
         .select(*docs.columns)
 

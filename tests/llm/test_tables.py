@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tarmac.llm import archives, embedding_duplicates, mixing, sharding, top_k
 from tarmac.session import fresh_dir
 
@@ -153,3 +154,17 @@ def test_every_copy_of_an_embedding_is_linked_with_all_others(spark):
     found = {r.id: r for r in embedding_duplicates.similar_vectors(df, 0.93).collect()}
     assert {i for i, r in found.items() if r.n_links} == set(copies.tolist())
     assert {(found[i].n_links, found[i].component_id) for i in copies.tolist()} == {(100, copies.min())}
+
+
+def test_corpus_keeps_documents_without_an_id(spark):
+    """Made-up texts of ten words; five of them are there twice."""
+    rows = [(None, source, " ".join(f"{source}{i}w{word}" for word in range(10)))
+            for source, n in (("a", 30), ("b", 60)) for i in [*range(n - 5), *range(5)]]
+    rows += [(1, "b", "one " * 10), (2, "b", "one " * 10)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(kept.collect(), key=str) == sorted(docs.where("doc_id IS NULL OR doc_id = 1").collect(), key=str)
+    mixed = corpus_pipeline.mix_to_weights(spark, kept, "").collect()
+    for source, weight in (("a", 5), ("b", 2)):
+        assert abs(10 * sum(r.source == source for r in mixed) - 910 * weight / 7) <= 5
+    assert {r.text for r in mixed if r.source == "a"} == {r[2] for r in rows if r[1] == "a"}
