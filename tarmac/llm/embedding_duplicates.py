@@ -1,8 +1,8 @@
 """Near-duplicate embeddings, found by comparing all vectors of a label.
 
-Vectors with the same label are dealt over shards of bounded size, and every vector
-is compared with every shard of its label in matrix products.  At this shard size that
-takes less time than searching a navigable small-world graph of the shard, and no link is
+Vectors with the same label are dealt over blocks of bounded size, and every block
+is compared with every block of its label in matrix products.  At this size that
+takes less time than searching a navigable small-world graph of the block, and no link is
 missed, however many copies a vector has.
 """
 
@@ -15,13 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.vectors import pack, unpack, usable
+from tarmac.llm.vectors import meet, read_block, usable, write_blocks
 from tarmac.operators.components import component_labels, reliable_checkpoint
 from tarmac.sources.tables import read_table
 
-#: Vectors in a shard, and in a block that one task compares with it.
-SHARD_ROWS = 8192
-LOOKUP_ROWS = 2048
+#: Vectors in a block.
+BLOCK_ROWS = 4096
 #: Vectors of a block that are compared at a time, which bounds the memory for their links.
 COMPARED_ROWS = 128
 
@@ -57,15 +56,16 @@ def _links(own: np.ndarray, vectors: np.ndarray, owners: np.ndarray, queries: np
     return counts, *_forest(*(np.concatenate(ends) for ends in zip(*forests)))
 
 
-def _look_up(batches: Iterator[pa.RecordBatch], floor: float) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for ids, data, query_ids, query_data in zip(*batch.columns):
-            owners, queries = unpack(query_ids, query_data)
-            counts, a, b = _links(*unpack(ids, data), owners, queries, floor)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([owners, a])), pa.array(np.concatenate([owners, b])),
-                 pa.array(np.concatenate([counts, np.zeros(len(a), np.int64)]))],
-                ["a", "b", "links"])
+def _compare(batches: Iterator[pa.RecordBatch], floor: float) -> Iterator[pa.RecordBatch]:
+    for path, others in ((row["path"], row["others"]) for batch in batches for row in batch.to_pylist()):
+        owners, queries = read_block(path)
+        found = [_links(*read_block(other), owners, queries, floor) for other in others]
+        a, b = _forest(*(np.concatenate(ends) for ends in list(zip(*found))[1:]))
+        counts = np.sum([counts for counts, *_ in found], axis=0)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate([owners, a])), pa.array(np.concatenate([owners, b])),
+             pa.array(np.concatenate([counts, np.zeros(len(a), np.int64)]))],
+            ["a", "b", "links"])
 
 
 def similar_vectors(vectors: DataFrame, least_cosine: float) -> DataFrame:
@@ -82,12 +82,9 @@ def similar_vectors(vectors: DataFrame, least_cosine: float) -> DataFrame:
                           & F.col("id").isNotNull() & F.exists("vector", lambda x: x != 0)) \
         .select(F.concat_ws(":", F.size("vector"), "label").alias("group"),
                 F.col("id").cast("long").alias("id"), "vector")
-    shards = reliable_checkpoint(pack(sound, "group", SHARD_ROWS).drop("block"))
-    blocks = pack(sound, "group", LOOKUP_ROWS).select(
-        "group", F.col("ids").alias("query_ids"), F.col("data").alias("query_data"))
-    pairs = reliable_checkpoint(shards.join(blocks, "group").drop("group"))
-    found = reliable_checkpoint(pairs.repartition(max(1, pairs.count())).mapInArrow(
-        lambda batches: _look_up(batches, least_cosine), "a long, b long, links long"))
+    blocks = write_blocks(sound, "group", BLOCK_ROWS)
+    found = reliable_checkpoint(meet(blocks, blocks, "group").mapInArrow(
+        lambda batches: _compare(batches, least_cosine), "a long, b long, links long"))
     counts = found.where("a = b").groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("n"))
     components = component_labels(found.select("a", "b")).toDF("id", "component")
     return vectors.select("id").join(counts, "id", "left").join(components, "id", "left").select(

@@ -193,9 +193,10 @@ def write_chunks(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.schema("path string, bytes long").parquet(f"{folder}/index")
 
 
-def _look_up(chunks: DataFrame, name: str, count: int,
+def _look_up(chunks: DataFrame, count: int,
              send: Callable[[dict], Iterator[pa.RecordBatch]]) -> DataFrame:
-    """Add column ``name`` to ``chunks``: the marks of what ``send`` yields for each chunk."""
+    """``path, part, marks``: what is found out about the names that ``send`` yields for each
+    of the ``chunks``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -204,9 +205,8 @@ def _look_up(chunks: DataFrame, name: str, count: int,
 
     sent = chunks.repartition(count).mapInArrow(
         run, "path string, part long, owners binary, names binary, groups binary")
-    found = sent.groupBy("part").applyInArrow(_compare, "path string, part long, marks binary")
-    return reliable_checkpoint(chunks.join(found.groupBy("path").agg(
-        F.collect_list(F.struct("part", "marks")).alias(name)), "path"))
+    return reliable_checkpoint(sent.groupBy("part").applyInArrow(
+        _compare, "path string, part long, marks binary"))
 
 
 def _kept(row: dict, run_parts: int, string_parts: int) -> Iterator[pa.RecordBatch]:
@@ -266,9 +266,15 @@ def drop_shared_passages(df: DataFrame) -> DataFrame:
             for row in batch.to_pylist():
                 yield from _kept(row, run_parts, string_parts)
 
-    chunks = _look_up(chunks.select("path"), "runs", max(1, count), send_runs)
-    chunks = _look_up(chunks, "strings", max(1, count), send_strings)
-    found = chunks.repartition(max(1, count)).mapInArrow(
+    count = max(1, count)
+    marks = F.struct("part", "marks")
+    runs = _look_up(chunks, count, send_runs)
+    strings = _look_up(runs.groupBy("path").agg(F.collect_list(marks).alias("runs")),
+                       count, send_strings)
+    both = runs.withColumn("of_run", F.lit(True)).union(strings.withColumn("of_run", F.lit(False)))
+    chunks = both.groupBy("path").agg(*(F.collect_list(F.when(own, marks)).alias(name) for name, own in (
+        ("runs", F.col("of_run")), ("strings", ~F.col("of_run")))))
+    found = chunks.repartition(count).mapInArrow(
         finish, "id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary")
     return found.union(rows.where("id IS NULL").select(
         "id", F.octet_length("text").cast("long"),

@@ -16,13 +16,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.llm.vectors import pack, unpack, usable
-from tarmac.operators.components import reliable_checkpoint
+from tarmac.llm.vectors import meet, read_block, usable, write_blocks
 from tarmac.sources.tables import read_table
 
 #: Vectors of a candidate block and of a query block.
 CANDIDATES = 8192
-QUERIES = 512
+QUERIES = 256
 #: Dimensions that are added up before candidates are dropped.
 STEP = 8
 
@@ -41,14 +40,14 @@ class ColumnBlock:
         squares = np.square(vectors.astype(np.float64))[:, ::-1].cumsum(axis=1)[:, ::-1]
         return np.sqrt(squares[:, ::STEP]).T
 
-    def best(self, own_id: int, query: np.ndarray, rest: np.ndarray,
-             k: int) -> tuple[np.ndarray, np.ndarray]:
+    def best(self, own_id: int, query: np.ndarray, rest: np.ndarray, k: int,
+             least: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the ``k`` best candidates other than the query's own id.
 
-        All that tie with the last are candidates to the end; smaller ids win."""
+        All that tie with the last are candidates to the end; smaller ids win.  Candidates that
+        can't reach ``least`` may be left out."""
         alive = np.flatnonzero(self.ids != own_id)
         scores = np.zeros(len(alive), np.int64)
-        least = None
         for at, start in enumerate(range(0, len(query), STEP)):
             if at:
                 if len(alive) > k:
@@ -62,26 +61,36 @@ class ColumnBlock:
                     keep = scores + gain >= least
                     alive, scores = alive[keep], scores[keep]
             scores = scores + query[start:start + STEP] @ self.columns[start:start + STEP, alive]
-        order = np.lexsort((self.ids[alive], -scores))[:k]
-        return self.ids[alive[order]], scores[order]
+        return first_k(self.ids[alive], scores, k)
+
+
+def first_k(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` highest scores, and the smallest ids among equal ones."""
+    order = np.lexsort((ids, -scores))[:k]
+    return ids[order], scores[order]
 
 
 def _search(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for ids, data, query_ids, query_data in zip(*batch.columns):
-            block = ColumnBlock(*unpack(ids, data, "long"))
-            owners, queries = unpack(query_ids, query_data, "long")
-            most = block.largest * int(np.abs(queries).max(initial=0)) * queries.shape[1]
-            if most >= 2 ** 63:
+    for path, others in ((row["path"], row["others"]) for batch in batches for row in batch.to_pylist()):
+        owners, queries = read_block(path)
+        rests = ColumnBlock.remainders(queries).T
+        none = np.empty(0, np.int64)
+        found = [(none, none)] * len(owners)
+        for other in others:
+            block = ColumnBlock(*read_block(other))
+            if block.largest * int(np.abs(queries).max(initial=0)) * queries.shape[1] >= 2 ** 63:
                 raise OverflowError("scores of these vectors don't fit into 64 bits")
-            rests = ColumnBlock.remainders(queries).T
-            found = [block.best(own, query, rest, k)
-                     for own, query, rest in zip(owners.tolist(), queries, rests)]
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.repeat(owners, [len(ids) for ids, _ in found])),
-                pa.array(np.concatenate([ids for ids, _ in found])),
-                pa.array(np.concatenate([scores for _, scores in found]))],
-                ["query_id", "id", "score"])
+            for at, (own, query, rest) in enumerate(zip(owners.tolist(), queries, rests)):
+                ids, scores = found[at]
+                # Later blocks have to beat what earlier ones hold.
+                least = int(scores[-1]) if len(scores) == k else None
+                more = block.best(own, query, rest, k, least)
+                found[at] = first_k(np.append(ids, more[0]), np.append(scores, more[1]), k)
+        yield pa.RecordBatch.from_arrays([
+            pa.array(np.repeat(owners, [len(ids) for ids, _ in found])),
+            pa.array(np.concatenate([ids for ids, _ in found])),
+            pa.array(np.concatenate([scores for _, scores in found]))],
+            ["query_id", "id", "score"])
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
@@ -91,19 +100,14 @@ def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     the rows to search for among all others.  Ties go to the smaller id; a query with
     fewer candidates gets all.  Vectors meet only those of their own length, and
     rows with the query's id count as its own.  Every block of queries meets every
-    block of candidates, and each pair of blocks returns ``k`` rows a query.
+    block of candidates; a task goes through many of them and returns ``k`` rows a query.
     """
     sized = vectors.where("id IS NOT NULL").select(
         F.size("vector").alias("length"), F.col("id").cast("long").alias("id"), "vector")
-    candidates = reliable_checkpoint(pack(sized, "length", CANDIDATES, "long"))
-    queries = reliable_checkpoint(pack(sized.where(is_query), "length", QUERIES, "long"))
-    pairs = candidates.select("length", "ids", "data").join(
-        queries.select("length", F.col("ids").alias("query_ids"),
-                       F.col("data").alias("query_data")), "length") \
-        .drop("length")
-    pairs = pairs.repartition(max(1, min(pairs.count(), 10_000)))
-    found = pairs.mapInArrow(lambda batches: _search(batches, k),
-                             "query_id long, id long, score long")
+    candidates = write_blocks(sized, "length", CANDIDATES, "long")
+    queries = write_blocks(sized.where(is_query), "length", QUERIES, "long")
+    found = meet(queries, candidates, "length").mapInArrow(
+        lambda batches: _search(batches, k), "query_id long, id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k) \
         .select("query_id", "rank", "id", "score")

@@ -24,19 +24,20 @@ def with_total_before(df: DataFrame, group: str, position: Column, order: Sequen
     over the blocks as evenly as their positions do.  NULL groups form one
     group.  ``df`` is used twice, so it should be cheap or checkpointed.
     """
-    rows = df.withColumn("_block", F.floor(position * BLOCKS).cast("int")) \
-        .withColumn("_value", value)
-    blocks = rows.groupBy(F.col(group).alias("_g"), F.col("_block").alias("_b")) \
-        .agg(F.sum("_value").alias("_sum"))
-    earlier = Window.partitionBy("_g").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select("_g", "_b", F.coalesce(F.sum("_sum").over(earlier), F.lit(0))
-                           .alias("_offset"))
-    inside = Window.partitionBy(group, "_block").orderBy(*order) \
+    rows = df.select(
+        F.struct("*").alias("row"), F.col(group).alias("group"),
+        F.floor(position * BLOCKS).cast("int").alias("block"),
+        F.struct(*order).alias("order"), value.alias("value"))
+    blocks = rows.groupBy("group", "block").agg(F.sum("value").alias("total"))
+    earlier = Window.partitionBy("group").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select(F.col("group").alias("of_group"), F.col("block").alias("of_block"),
+                           F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("offset"))
+    inside = Window.partitionBy("group", "block").orderBy("order") \
         .rowsBetween(Window.unboundedPreceding, -1)
-    return rows.join(blocks, F.col(group).eqNullSafe(F.col("_g"))
-                     & (F.col("_block") == F.col("_b"))) \
-        .withColumn(name, F.col("_offset") + F.coalesce(F.sum("_value").over(inside), F.lit(0))) \
-        .drop("_block", "_value", "_g", "_b", "_offset")
+    before = F.col("offset") + F.coalesce(F.sum("value").over(inside), F.lit(0))
+    return rows.join(blocks, F.col("group").eqNullSafe(F.col("of_group"))
+                     & (F.col("block") == F.col("of_block"))) \
+        .select("row", before.alias("before")).select("row.*", F.col("before").alias(name))
 
 
 def unit_hash(*columns: Column) -> Column:

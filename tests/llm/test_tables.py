@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tarmac.llm import archives, embedding_duplicates, mixing, sharding, top_k
 from tarmac.session import fresh_dir
+from tarmac.sources.tables import read_table
 
 
 def test_shards_are_stable_and_slots_gapless(spark):
@@ -122,9 +123,9 @@ def test_top_k_equals_full_comparison(spark, monkeypatch, block):
     assert top_k.top_k(df.limit(0), F.col("id") >= 0, 5).count() == 0
 
 
-@pytest.mark.parametrize("shard", [8192, 60])
-def test_embedding_duplicates_equal_full_comparison(spark, monkeypatch, shard):
-    monkeypatch.setattr(embedding_duplicates, "SHARD_ROWS", shard)
+@pytest.mark.parametrize("block", [4096, 60])
+def test_embedding_duplicates_equal_full_comparison(spark, monkeypatch, block):
+    monkeypatch.setattr(embedding_duplicates, "BLOCK_ROWS", block)
     rng = np.random.default_rng(8)
     centres = rng.normal(size=(30, 16))
     vectors = centres[rng.integers(0, 30, 400)] + rng.normal(size=(400, 16)) * 0.2
@@ -138,8 +139,8 @@ def test_embedding_duplicates_equal_full_comparison(spark, monkeypatch, shard):
     label = np.arange(400)
     while (least := np.where(linked, label, 999).min(axis=1)).tolist() != label.tolist():
         label = least
-    assert sum(found[i].n_links for i in range(400)) >= 0.99 * (linked.sum() - 400)
-    assert np.mean([found[i].component_id == label[i] for i in range(400)]) >= 0.99
+    assert [found[i].n_links for i in range(400)] == (linked.sum(axis=1) - 1).tolist()
+    assert [found[i].component_id for i in range(400)] == label.tolist()
     assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i in range(500, 504))
     assert embedding_duplicates.similar_vectors(df.limit(0), 0.93).count() == 0
 
@@ -168,3 +169,19 @@ def test_corpus_keeps_documents_without_an_id(spark):
     for source, weight in (("a", 5), ("b", 2)):
         assert abs(10 * sum(r.source == source for r in mixed) - 910 * weight / 7) <= 5
     assert {r.text for r in mixed if r.source == "a"} == {r[2] for r in rows if r[1] == "a"}
+
+
+def test_columns_of_the_documents_come_back_unchanged(spark, medium_dir):
+    """Also those named like columns that the stages use inside."""
+    extra = ["score", "bits", "rejected", "lang_pred", "copy", "copies", "row", "size", "_block", "_value",
+             "_g", "group", "block", "value", "order", "before", "id"]
+    docs = read_table(spark, medium_dir, "documents").where("doc_id < 200").withColumns(
+        {name: F.concat_ws(":", F.lit(name), "doc_id") for name in extra})
+    given = {r.doc_id: r for r in docs.select("doc_id", *extra).collect()}
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, medium_dir)
+        assert kept.columns == docs.columns
+        rows = kept.select("doc_id", *extra).collect()
+        assert rows and all(r == given[r.doc_id] for r in rows)
+    sharded = sharding.assign_shards(docs.select("doc_id", *extra), "doc_id", 4)
+    assert {r[:-2] for r in sharded.collect()} == set(given.values())
