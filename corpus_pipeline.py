@@ -23,7 +23,10 @@ from tarmac.sources.tables import read_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters, and those that no language's model explains."""
     scorer = fit_languages(docs.where(for_learning(F.col("doc_id"))))
-    return identify(docs, scorer).where("NOT rejected").select(*docs.columns)
+    # Numbered names can't clash with those of the columns that are added.
+    numbered = [f"column_{at}" for at in range(len(docs.columns))]
+    judged = identify(docs.toDF(*numbered), scorer, numbered[docs.columns.index("text")])
+    return judged.where("NOT rejected").select(*numbered).toDF(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,14 +47,14 @@ def mask_people(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their target weights."""
     # A document without an id is told from others by its whole row, which the mix hands back.
-    row = F.when(F.col("doc_id").isNull(), F.struct(*docs.columns))
-    sized = sized_documents(docs.withColumn("doc_id", F.struct("doc_id", row.alias("row"))))
+    row = F.struct(*docs.columns)
+    sized = sized_documents(docs.withColumn("doc_id", F.struct(
+        "doc_id", F.when(F.col("doc_id").isNull(), row).alias("row"))))
     mixed = reliable_checkpoint(mix_sources(sized).where("copies > 0").select("doc_id.*", "copies"))
     copies = mixed.where("doc_id IS NOT NULL").select("doc_id", "copies").dropDuplicates(["doc_id"])
-    without_id = mixed.where("doc_id IS NULL").select("row.*", "copies")
-    return docs.join(copies, "doc_id").select(*docs.columns, "copies").union(without_id) \
-        .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))) \
-        .select(*docs.columns)
+    kept = docs.select("doc_id", row.alias("row")).join(copies, "doc_id").select("row", "copies") \
+        .union(mixed.where("doc_id IS NULL").select("row", "copies"))
+    return kept.select("row", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
