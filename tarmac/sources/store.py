@@ -14,7 +14,10 @@ holds depends on the table spec:
   committed version.
 * **Partitioned tables** (``partition_by`` set, the airport table): all rows of the
   airports that the batch touches, one folder per airport, dates descending.
-  Readers take each airport from the newest committed version that has it.
+
+The marker lists the folders that make up the table as of its version.  So a reader
+opens one marker and one folder per airport, however many versions came before, and can
+ask for an earlier version as long as its folders are kept.
 
 Upserts check the batch before writing: a NULL key, a key present twice or a
 value that does not fit the stored type fails the write and leaves the table
@@ -25,6 +28,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +37,8 @@ from tarmac.operators.components import reliable_checkpoint
 from tarmac.schemas import KPI_TABLES, TableSpec
 
 COMMIT_MARKER = "_COMMITTED"
+#: Lists the folders of partitions that a version leaves without rows.
+EMPTIED_MARKER = "_EMPTIED"
 VERSION_PREFIX = "version="
 INT_MAX = 2_147_483_647
 
@@ -95,6 +101,12 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def partition_value(folder: str) -> str:
+    """The value that a partition folder such as ``airport_code=ABC`` stands for."""
+    value = unquote(folder.split("/")[-1].split("=", 1)[-1])
+    return "" if value == "__HIVE_DEFAULT_PARTITION__" else value
+
+
 # --- batch checks --------------------------------------------------------------
 
 def conform_to_table(df: DataFrame, spec: TableSpec) -> DataFrame:
@@ -166,7 +178,7 @@ class KpiStore:
         for spec in self.tables.values():
             tdir = self.table_dir(spec.name)
             make_dirs(self.spark, tdir)
-            if spec.partition_by is None and not self._committed(spec):
+            if spec.partition_by is None and self._committed(spec) is None:
                 empty = self.spark.createDataFrame([], spec.schema)
                 self.commit_staged(self.write_version(empty, spec), spec.name)
 
@@ -176,37 +188,48 @@ class KpiStore:
         return [d for d in list_dirs(self.spark, self.table_dir(spec.name))
                 if d.startswith(VERSION_PREFIX)]
 
-    def _committed(self, spec: TableSpec) -> list[str]:
-        """Folders of the committed versions, newest first."""
-        folders = [f"{self.table_dir(spec.name)}/{v}" for v in reversed(self._versions(spec))]
-        return [f for f in folders if path_exists(self.spark, f"{f}/{COMMIT_MARKER}")]
+    def _folders(self, spec: TableSpec, version: str) -> list[str] | None:
+        """Folders, relative to the table's, that hold its rows as of ``version``; None if the
+        version isn't committed."""
+        marker = read_marker(self.spark, f"{self.table_dir(spec.name)}/{version}/{COMMIT_MARKER}")
+        return None if marker is None else marker.split("\n") if marker else []
+
+    def _committed(self, spec: TableSpec, before: str | None = None) -> str | None:
+        """The newest committed version (before the version ``before``, if given)."""
+        for version in reversed(self._versions(spec)):
+            if (before is None or version < before) and path_exists(
+                    self.spark, f"{self.table_dir(spec.name)}/{version}/{COMMIT_MARKER}"):
+                return version
+        return None
 
-    def _current_folders(self, spec: TableSpec) -> list[str]:
-        """Folders that together hold the table's current rows."""
-        versions = self._committed(spec)
-        if spec.partition_by is None:
-            return versions[:1]
-        folders, seen = [], set()
-        for version in versions:
-            parts = [p for p in list_dirs(self.spark, version) if "=" in p]
-            fresh = [p for p in parts if p not in seen]
-            folders += [version] if len(fresh) == len(parts) else [f"{version}/{p}" for p in fresh]
-            seen.update(fresh)
-        return folders
-
-    def read(self, name: str) -> DataFrame:
-        """The table's current rows with the declared schema (so a code such as
-        '001' stays text and a header-only table still has every column)."""
+    def versions(self, name: str) -> list[int]:
+        """Numbers of the committed versions that can still be read, oldest first."""
+        spec = self.spec(name)
+        held = {v: self._folders(spec, v) for v in self._versions(spec)}
+        return [int(v[len(VERSION_PREFIX):]) for v, folders in held.items() if folders is not None
+                and all(path_exists(self.spark, f"{self.table_dir(name)}/{f}") for f in folders)]
+
+    def read(self, name: str, version: int | None = None) -> DataFrame:
+        """The table's rows, current or as of a ``version``, with the declared schema (so a code
+        such as '001' stays text and a header-only table still has every column)."""
         spec = self.spec(name)
         if not path_exists(self.spark, self.table_dir(name)):
             raise StoreError(f"{name}: table does not exist; call create_kpi_tables first")
-        folders = self._current_folders(spec)
+        if version is None:
+            at = self._committed(spec)
+        elif version in self.versions(name):
+            at = f"{VERSION_PREFIX}{version:012d}"
+        else:
+            raise StoreError(f"{name}: version {version} is not kept")
+        if at is None and spec.partition_by is None:
+            raise StoreError(f"{name}: table does not exist; call create_kpi_tables first")
+        folders = self._folders(spec, at) if at else []
         if not folders:
-            if spec.partition_by is None:
-                raise StoreError(f"{name}: table does not exist; call create_kpi_tables first")
             return self.spark.createDataFrame([], spec.schema)
+        if spec.partition_by and all(f.startswith(f"{at}/") for f in folders):
+            folders = [at]
         df = self.spark.read.schema(spec.schema).option("basePath", self.table_dir(name)) \
-            .parquet(*folders)
+            .parquet(*[f"{self.table_dir(name)}/{f}" for f in folders])
         if spec.partition_by:
             # Keys are never NULL, but an empty partition value is read back as NULL.
             df = df.withColumn(spec.partition_by, F.coalesce(spec.partition_by, F.lit("")))
@@ -226,45 +249,77 @@ class KpiStore:
             write_clustered(rows, path, spec)
         return path
 
-    def stage_upsert(self, batch: DataFrame, name: str, checked: bool = False) -> str:
+    def stage_upsert(self, batch: DataFrame, name: str, checked: bool = False,
+                     removed: DataFrame | None = None) -> str:
         """Check the batch and write the merged rows as a version not yet visible to readers.
 
-        Returns the version's folder for :meth:`commit_staged`.  ``checked`` skips the key
-        checks for a batch the caller has checked; such a batch should be cheap to read
-        again, as it is used more than once."""
+        Returns the version's folder for :meth:`commit_staged`.  ``removed`` has keys whose
+        stored rows go.  ``checked`` skips the key checks for a batch the caller has checked;
+        such a batch should be cheap to read again, as it is used more than once."""
         spec = self.spec(name)
         if not checked:
             batch = reliable_checkpoint(batch)
             check_batch(batch, spec)
         new = conform_to_table(batch, spec)
+        replaced = new.select(*spec.key)
+        if removed is not None:
+            replaced = replaced.union(removed.select(*spec.key))
         stored = self.read(name)
         if spec.partition_by:
-            touched = new.select(spec.partition_by).distinct()
+            touched = replaced.select(spec.partition_by).distinct()
             stored = stored.join(touched, spec.partition_by, "left_semi")
-        merged = stored.join(new.select(*spec.key), list(spec.key), "left_anti").unionByName(new)
-        return self.write_version(merged, spec)
+        merged = stored.join(replaced, list(spec.key), "left_anti").unionByName(new)
+        path = self.write_version(merged, spec)
+        if spec.partition_by and removed is not None:
+            written = {partition_value(p) for p in list_dirs(self.spark, path)}
+            emptied = {row[0] for row in touched.collect()} - written
+            write_marker(self.spark, f"{path}/{EMPTIED_MARKER}", "\n".join(
+                f.split("/")[-1] for f in self._folders(spec, self._committed(spec) or "") or []
+                if partition_value(f) in emptied))
+        return path
 
     def commit_staged(self, staged: str, name: str) -> None:
         """Make a written version current.  Repeating it changes nothing."""
-        write_marker(self.spark, f"{staged}/{COMMIT_MARKER}")
-        self._prune(self.spec(name))
+        spec, version = self.spec(name), staged.split("/")[-1]
+        if not path_exists(self.spark, f"{staged}/{COMMIT_MARKER}"):
+            folders = [version]
+            if spec.partition_by:
+                own = [p for p in list_dirs(self.spark, staged) if "=" in p]
+                gone = {*own, *(read_marker(self.spark, f"{staged}/{EMPTIED_MARKER}") or "").split("\n")}
+                before = self._committed(spec, before=version)
+                kept = self._folders(spec, before) if before else []
+                folders = [f for f in kept if f.split("/")[-1] not in gone] + [f"{version}/{p}" for p in own]
+            write_marker(self.spark, f"{staged}/{COMMIT_MARKER}", "\n".join(folders))
+        self._prune(spec)
 
     def _prune(self, spec: TableSpec) -> None:
-        """Remove what this store object wrote in this run and ``KEEP_VERSIONS`` newer
-        versions have replaced."""
-        written = set(self._written.get(spec.name, []))
-        newer: dict[str, int] = {}
-        for version in self._committed(spec):
-            parts = [""] if spec.partition_by is None else \
-                [p for p in list_dirs(self.spark, version) if "=" in p]
-            for part in parts:
-                newer[part] = newer.get(part, 0) + 1
-                if newer[part] > self.KEEP_VERSIONS and version in written:
-                    remove_path(self.spark, f"{version}/{part}".rstrip("/"))
-
-    def upsert(self, batch: DataFrame, name: str) -> None:
-        """Upsert ``batch`` (rows with the table's key and measures) into ``name``."""
-        self.commit_staged(self.stage_upsert(batch, name), name)
+        """Remove folders that this store object wrote in this run and that none of the newest
+        ``KEEP_VERSIONS`` versions needs."""
+        kept: set[str] = set()
+        at = None
+        for _ in range(self.KEEP_VERSIONS):
+            at = self._committed(spec, before=at)
+            if at is None:
+                return
+            kept.update([at, *(self._folders(spec, at) or [])])
+        in_use = {f.split("/")[0] for f in kept}
+        left = []
+        for path in self._written.get(spec.name, []):
+            version = path.split("/")[-1]
+            if version < at and version not in in_use:
+                remove_path(self.spark, path)
+                continue
+            left.append(path)
+            if spec.partition_by and version < at:
+                for part in list_dirs(self.spark, path):
+                    if f"{version}/{part}" not in kept:
+                        remove_path(self.spark, f"{path}/{part}")
+        self._written[spec.name] = left
+
+    def upsert(self, batch: DataFrame, name: str, removed: DataFrame | None = None) -> None:
+        """Upsert ``batch`` (rows with the table's key and measures) into ``name`` and drop the
+        stored rows whose keys are in ``removed``."""
+        self.commit_staged(self.stage_upsert(batch, name, removed=removed), name)
 
     # scans for the reports ----------------------------------------------------
 

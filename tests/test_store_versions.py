@@ -3,8 +3,10 @@ and only versions written in the same run are pruned."""
 
 from __future__ import annotations
 
+import pytest
+
 from tarmac.schemas import DELAYS_BY_AIRLINE
-from tarmac.sources.store import KpiStore, list_dirs
+from tarmac.sources.store import KpiStore, StoreError, list_dirs
 
 
 def _airlines(spark, rows):
@@ -98,3 +100,49 @@ def test_upsert_computes_its_batch_once(spark, scratch):
     batch = _airport_days(spark, [("A", "d1", 1, 1.0, 0.1), ("B", "d1", 3, 1.0, 0.1)])
     store.upsert(batch.mapInArrow(count, batch.schema), "delays_by_airport")
     assert seen.value == 2
+
+
+def test_a_read_opens_as_many_folders_after_many_upserts_as_after_few(spark, scratch):
+    store = KpiStore(spark, scratch)
+    store.create_kpi_tables()
+    spec = store.spec("delays_by_airport")
+    opened = []
+    for n in range(1, 9):
+        days = [("A", "d1", n, 1.0, 0.1), (f"x/{n % 2}%", "d1", n, 1.0, 0.1)]
+        store.upsert(_airport_days(spark, days), spec.name)
+        opened.append(len(store._folders(spec, store._committed(spec))))
+        folders = list_dirs(spark, store.table_dir(spec.name))
+        assert len(folders) <= 4 and all(list_dirs(spark, f"{store.table_dir(spec.name)}/{f}") for f in folders)
+    assert opened == [2] + [3] * 7
+    assert _airport_rows(store) == [("A", "d1", 8), ("x/0%", "d1", 8), ("x/1%", "d1", 7)]
+
+
+def test_an_earlier_version_can_be_read(spark, scratch):
+    first = KpiStore(spark, scratch)
+    first.create_kpi_tables()
+    for n in (1, 2):
+        first.upsert(_airport_days(spark, [("A", "d1", n, 1.0, 0.1)]), "delays_by_airport")
+    # Another run leaves the folders of this one.
+    later = KpiStore(spark, scratch)
+    for n in (3, 4, 5, 6):
+        later.upsert(_airport_days(spark, [("B", "d1", n, 1.0, 0.1)]), "delays_by_airport")
+    kept = later.versions("delays_by_airport")
+    flights = {v: sorted((r.airport_code, r.total_flights) for r in later.read("delays_by_airport", v).collect())
+               for v in kept}
+    assert flights == {1: [("A", 1)], 2: [("A", 2)], 5: [("A", 2), ("B", 5)], 6: [("A", 2), ("B", 6)]}
+    with pytest.raises(StoreError, match="version 4 is not kept"):
+        later.read("delays_by_airport", 4)
+
+
+def test_keys_are_removed_with_their_airport(spark, scratch):
+    store = KpiStore(spark, scratch)
+    store.create_kpi_tables()
+    store.upsert(_airport_days(spark, [("A", "d1", 1, 1.0, 0.1), ("A", "d2", 2, 1.0, 0.1), ("", "d1", 3, 1.0, 0.1),
+                                       ("B b", "d1", 4, 1.0, 0.1)]), "delays_by_airport")
+    gone = spark.createDataFrame([("A", "d1"), ("B b", "d1"), ("", "d1"), ("C", "d9")],
+                                 "airport_code string, flight_date string")
+    for _ in range(2):
+        store.upsert(_airport_days(spark, []), "delays_by_airport", removed=gone)
+        assert _airport_rows(store) == [("A", "d2", 2)]
+    store.upsert(_airport_days(spark, [("", "d1", 7, 1.0, 0.1)]), "delays_by_airport")
+    assert _airport_rows(store) == [("", "d1", 7), ("A", "d2", 2)]
