@@ -114,3 +114,40 @@ def connected_components(flights: DataFrame) -> DataFrame:
         .where(F.col("node").isNotNull()).distinct()
     return codes.join(component_labels(pairs), "node", "left").select(
         F.col("node").alias("airport_code"), F.coalesce("component", "node").alias("component"))
+
+
+def route_dependence(flights: DataFrame) -> DataFrame:
+    """``airport_code, dependence``: how many journeys between other airports need each airport.
+
+    For each pair of airports, the share of their shortest routes that pass through counts
+    (betweenness).  Shortest routes are counted outwards from all airports at once, one flight a
+    step; what depends on an airport is then added up backwards along the same steps (Brandes).
+    Codes count without surrounding spaces and in upper case."""
+    links = _checkpoint(flights.where(F.col("Cancelled") == 0).select(
+        F.upper(F.trim("Origin")).alias("src"), F.upper(F.trim("Dest")).alias("dst")).distinct())
+    airports = _checkpoint(links.select(F.explode(F.array("src", "dst")).alias("node")).distinct())
+    links = links.where("src <> dst")
+    steps = [_checkpoint(airports.select(F.col("node").alias("start"), "node", F.lit(1.0).alias("routes")))]
+    seen = steps[0].select("start", "node")
+    while True:
+        onward = steps[-1].join(links, F.col("node") == F.col("src")) \
+            .groupBy("start", F.col("dst").alias("node")).agg(F.sum("routes").alias("routes"))
+        step = _checkpoint(onward.join(seen, ["start", "node"], "left_anti"))
+        if step.isEmpty():
+            break
+        steps.append(step)
+        seen = seen.union(step.select("start", "node"))
+    behind = steps[-1].withColumn("needs", F.lit(0.0))
+    needed = [behind]
+    for step in reversed(steps[1:-1]):
+        part = behind.select("start", F.col("node").alias("dst"), ((1 + F.col("needs")) / F.col("routes")).alias("part"))
+        passed = part.join(links, "dst").groupBy("start", F.col("src").alias("node")).agg(F.sum("part").alias("part"))
+        behind = _checkpoint(step.join(passed, ["start", "node"], "left").select(
+            "start", "node", "routes", (F.col("routes") * F.coalesce("part", F.lit(0.0))).alias("needs")))
+        needed.append(behind)
+    total = needed[0]
+    for part in needed[1:]:
+        total = total.union(part)
+    total = total.where("start <> node").groupBy("node").agg(F.sum("needs").alias("needs"))
+    return airports.join(total, "node", "left").select(
+        F.col("node").alias("airport_code"), F.coalesce("needs", F.lit(0.0)).alias("dependence"))

@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators.clean import clean_flights
+from tarmac.operators.components import reliable_checkpoint
+from tarmac.operators.deliveries import MAX_BROADCAST_FILES
 from tarmac.operators.kpis import split_kpi_tables, three_kpi_tables_in_one_pass
 from tarmac.schemas import KPI_TABLES
 from tarmac.sources.store import (
@@ -35,6 +37,7 @@ from tarmac.sources.store import (
     read_marker,
     write_marker,
 )
+from tarmac.sources.tables import bounded_broadcast
 
 KPI_INPUT_COLUMNS = ["Origin", "Date", "Airline", "DayOfWeek", "ArrDelay", "Cancelled"]
 
@@ -123,6 +126,22 @@ def publish_kpis(spark: SparkSession, flights: DataFrame, store: KpiStore, run_d
         on_step(f"committed:{name}")
 
 
+def withdraw_files(flights: DataFrame, store: KpiStore, files: DataFrame) -> None:
+    """Take the files in column ``source_file`` of ``files`` back out of the stored tables.
+
+    ``flights`` has the records of all deliveries.  Only keys with flights in these files are
+    written again, over what the other files say; keys that have no other flights are
+    removed.  Doing it again changes nothing."""
+    files = bounded_broadcast(files.select("source_file").distinct(), MAX_BROADCAST_FILES)
+    clean = clean_flights(flights.select(*KPI_INPUT_COLUMNS, "source_file"))
+    withdrawn, left = (
+        split_kpi_tables(reliable_checkpoint(three_kpi_tables_in_one_pass(clean.join(files, "source_file", how))))
+        for how in ("left_semi", "left_anti"))
+    for spec in KPI_TABLES:
+        touched = withdrawn[spec.name].select(*spec.key)
+        store.upsert(left[spec.name].join(touched, list(spec.key), "left_semi"), spec.name, removed=touched)
+
+
 def stored_table_summary(store: KpiStore) -> DataFrame:
     """One row per table: rows stored and the sum of their ``total_flights``."""
     parts = [

@@ -21,8 +21,10 @@ from tarmac.plans.publish import (
     publish_kpis,
     stored_table_summary,
     stored_tables_as_rows,
+    withdraw_files,
 )
-from tarmac.plans.sql_text import CLEAN_FLIGHTS_CTE, rounded_mean, with_clean
+from tarmac.functions.dates import YEAR_FIRST, parse_flight_date
+from tarmac.plans.sql_text import CLEAN_FLIGHTS_CTE, PARSED_DATE_EXPR, rounded_mean, with_clean
 from tarmac.session import fresh_dir
 from tarmac.sources.store import KpiStore, fresh_store
 from tarmac.sources.tables import read_flight_rows
@@ -90,6 +92,26 @@ UNION ALL SELECT 'delays_by_weekday', CAST(DayOfWeek AS VARCHAR), CAST(NULL AS V
   {_STORED_MEASURES} FROM clean GROUP BY DayOfWeek""")
 
 
+def withdraw_faulty_files(spark: SparkSession, data_dir: str, files: DataFrame | None = None) -> DataFrame:
+    """Publish all files, withdraw the faulty ones and return the stored tables as rows.
+
+    ``files`` lists them in column ``source_file``; without it, they are those that write dates
+    with the year first."""
+    flights = read_flight_rows(spark, data_dir)
+    if files is None:
+        files = flights.where(F.col("Date").rlike(YEAR_FIRST) & parse_flight_date("Date").isNotNull())
+    store = published_store(spark, data_dir)
+    withdraw_files(flights, store, files)
+    return stored_tables_as_rows(store)
+
+
+_WITHDRAWN = f"""source_file IN (SELECT source_file FROM flight_rows
+  WHERE regexp_full_match(Date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND {PARSED_DATE_EXPR} IS NOT NULL)"""
+
+WITHDRAW_FAULTY_FILES_SQL = RESTART_PUBLISH_AFTER_STOP_SQL.replace(
+    "WHERE Cancelled = 0", f"WHERE NOT {_WITHDRAWN} AND Cancelled = 0")
+
+
 # --- dashboard reports ---------------------------------------------------------------
 
 def airline_report(spark: SparkSession, data_dir: str) -> DataFrame:

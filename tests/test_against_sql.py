@@ -8,6 +8,7 @@ import pytest
 from tarmac.plans import (
     feed_jobs,
     ingest_jobs,
+    insight_jobs,
     kpi_jobs,
     network_jobs,
     operator_jobs,
@@ -27,7 +28,7 @@ ORDERED = {
 JOBS = [
     (module, name)
     for module in (kpi_jobs, quality_jobs, trend_jobs, network_jobs, store_jobs, operator_jobs,
-                   ingest_jobs, turnaround_jobs, feed_jobs)
+                   ingest_jobs, turnaround_jobs, feed_jobs, insight_jobs)
     for name in sorted(vars(module))
     if name.endswith("_SQL") and not name.startswith("_")
     and callable(getattr(module, name[: -len("_SQL")].lower(), None))
