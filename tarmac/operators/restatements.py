@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.measures import round_measure
 from tarmac.operators.clean import clean_flights
+from tarmac.schemas import AIRPORT_DAY_FIGURES
+from tarmac.sources.store import KpiStore
 
 KEY = ["airport_code", "flight_date"]
 
@@ -36,28 +38,54 @@ def delivery_changes(flights: DataFrame) -> DataFrame:
         .groupBy(*KEY, "run").agg(F.sum("flights").alias("flights"), F.sum("severe").alias("severe"))
 
 
-def airport_day_restatements(flights: DataFrame) -> DataFrame:
-    """First and current figures of every airport-day that is stored after the last load
-    day, and how many later load days changed, removed or restored it.
+def apply_load_days(changes: DataFrame, stored: DataFrame) -> DataFrame:
+    """New rows of the figures table for the airport-days that ``changes`` touch.
 
-    The window runs over one row per airport-day and load day that touched it."""
-    so_far = Window.partitionBy(*KEY).orderBy("run") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ``stored`` has the table's rows before the first of these load days.  Each load day adds its
+    changes to the flights so far; a day that alters a stored measure, removes the airport-day's
+    last flights or brings flights back is a revision.  An airport-day without flights keeps its
+    row, with NULL measures, as it may come back.  The window runs over one row per airport-day
+    and load day.
+    """
+    touched = changes.select(*KEY).distinct()
+    before = F.struct("first_run", "first_total_flights", "first_delay_rate", "revisions").alias("before")
+    rows = changes.select(*KEY, "run", "flights", "severe", F.lit(None).alias("before")).union(
+        stored.join(touched, KEY, "left_semi")
+        .select(*KEY, F.lit(None).cast("date"), "flights", "severe", before))
     in_order = Window.partitionBy(*KEY).orderBy("run")
-    running = delivery_changes(flights).select(
-        *KEY, "run", F.sum("flights").over(so_far).alias("n"), F.sum("severe").over(so_far).alias("d"))
-    # An airport-day without flights is not stored: both measures are then NULL.
-    stored = running.select(
-        *KEY, "run", F.when(F.col("n") > 0, F.col("n")).alias("total_flights"),
-        F.when(F.col("n") > 0, round_measure(F.col("d") / F.col("n"), 4)).alias("delay_rate"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = rows.select(*KEY, "run", "before", F.sum("flights").over(so_far).alias("flights"),
+                          F.sum("severe").over(so_far).alias("severe"))
+    there = F.col("flights") > 0
+    figures = running.withColumn("total_flights", F.when(there, F.col("flights"))) \
+        .withColumn("delay_rate", F.when(there, round_measure(F.col("severe") / F.col("flights"), 4)))
     same = F.col("total_flights").eqNullSafe(F.lag("total_flights").over(in_order)) \
         & F.col("delay_rate").eqNullSafe(F.lag("delay_rate").over(in_order))
-    figures = F.struct("run", "total_flights", "delay_rate")
-    return stored.withColumn("changed", (~same).cast("int")).groupBy(*KEY).agg(
-        F.min_by(figures, "run").alias("first"), F.max_by(figures, "run").alias("last"),
-        (F.sum("changed") - 1).cast("int").alias("revisions"),
-    ).where("last.total_flights IS NOT NULL").select(
-        *KEY, F.col("first.run").alias("first_run"),
-        F.col("first.total_flights").alias("first_total_flights"),
-        F.col("first.delay_rate").alias("first_delay_rate"),
-        "last.total_flights", "last.delay_rate", "revisions")
+    changed = F.when(F.col("run").isNotNull() & ~same, 1).otherwise(0)
+    last = F.struct("total_flights", "delay_rate", "flights", "severe")
+    first = F.struct("run", "total_flights", "delay_rate")
+    return figures.withColumn("changed", changed).groupBy(*KEY).agg(
+        F.max("before").alias("before"), F.min_by(first, "run").alias("first"),
+        F.max_by(last, F.coalesce("run", F.lit("0001-01-01").cast("date"))).alias("last"),
+        F.sum("changed").alias("changes"),
+    ).select(
+        *KEY, F.coalesce("before.first_run", "first.run").alias("first_run"),
+        F.coalesce("before.first_total_flights", "first.total_flights").alias("first_total_flights"),
+        F.coalesce("before.first_delay_rate", "first.delay_rate").alias("first_delay_rate"),
+        "last.total_flights", "last.delay_rate",
+        (F.coalesce("before.revisions", F.lit(-1)) + F.col("changes")).cast("int").alias("revisions"),
+        "last.flights", "last.severe")
+
+
+def restate_airport_days(flights: DataFrame, store: KpiStore) -> None:
+    """Bring the figures table of ``store`` up to date, one load month after the other.
+
+    A month's load days are applied in order, and each upsert writes only the airports
+    whose days its files touch."""
+    staged = f"{store.root}/_work/changes"
+    delivery_changes(flights).withColumn("month", F.trunc("run", "month")) \
+        .write.partitionBy("month").parquet(staged)
+    changes = flights.sparkSession.read.parquet(staged)
+    for row in changes.select("month").distinct().orderBy("month").collect():
+        batch = changes.where(F.col("month") == row["month"]).drop("month")
+        store.upsert(apply_load_days(batch, store.read(AIRPORT_DAY_FIGURES.name)), AIRPORT_DAY_FIGURES.name)

@@ -8,9 +8,10 @@ from pyspark.sql import types as T
 from tarmac.operators import conformed, restatements
 from tarmac.plans.ingest_jobs import INGEST_FLIGHT_CSV_SQL, run_ingest
 from tarmac.plans.sql_text import CLEAN_FLIGHTS_CTE, PARSED_DATE_EXPR, rounded_mean
-from tarmac.schemas import FLIGHT_COLUMNS
+from tarmac.schemas import AIRPORT_DAY_FIGURES, FLIGHT_COLUMNS
 from tarmac.session import fresh_dir
 from tarmac.sources import csv_lines
+from tarmac.sources.store import KpiStore
 from tarmac.sources.tables import read_airports, read_carriers, read_flight_rows
 
 
@@ -51,12 +52,12 @@ WHERE {PARSED_DATE_EXPR} IS NOT NULL
 
 
 def airport_day_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current airport-day figures, written as a table with one row per airport and date,
+    """Current airport-day figures from a keyed table that every load month's days update,
     beside those first published and the number of revisions in between."""
-    figures = restatements.airport_day_restatements(read_flight_rows(spark, data_dir))
-    path = fresh_dir(spark, "airport-days")
-    figures.write.parquet(path)
-    return spark.read.schema(figures.schema).parquet(path)
+    store = KpiStore(spark, fresh_dir(spark, "airport-days"), tables=(AIRPORT_DAY_FIGURES,))
+    store.create_kpi_tables()
+    restatements.restate_airport_days(read_flight_rows(spark, data_dir), store)
+    return store.read(AIRPORT_DAY_FIGURES.name).where("total_flights IS NOT NULL").drop("flights", "severe")
 
 
 AIRPORT_DAY_RESTATEMENTS_SQL = f"""WITH {CLEAN_FLIGHTS_CTE},

@@ -134,4 +134,24 @@ DELAYS_BY_WEEKDAY = TableSpec(
     key=("day_of_week",),
 )
 
+#: Airport-day figures with their first publication and the sums that later load days add to.
+AIRPORT_DAY_FIGURES = TableSpec(
+    "airport_day_figures",
+    T.StructType([
+        T.StructField("airport_code", T.StringType()),
+        T.StructField("flight_date", T.StringType()),
+        T.StructField("first_run", T.DateType()),
+        T.StructField("first_total_flights", T.LongType()),
+        T.StructField("first_delay_rate", T.DoubleType()),
+        T.StructField("total_flights", T.LongType()),
+        T.StructField("delay_rate", T.DoubleType()),
+        T.StructField("revisions", T.IntegerType()),
+        T.StructField("flights", T.LongType()),
+        T.StructField("severe", T.LongType()),
+    ]),
+    key=("airport_code", "flight_date"),
+    partition_by="airport_code",
+    sort_desc="flight_date",
+)
+
 KPI_TABLES = (DELAYS_BY_AIRPORT, DELAYS_BY_AIRLINE, DELAYS_BY_WEEKDAY)

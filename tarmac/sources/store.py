@@ -80,13 +80,9 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
     stream = fs.open(p)
     jvm = spark.sparkContext._jvm
     reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    lines = []
-    line = reader.readLine()
-    while line is not None:
-        lines.append(line)
-        line = reader.readLine()
+    text = reader.lines().collect(jvm.java.util.stream.Collectors.joining("\n"))
     reader.close()
-    return "\n".join(lines)
+    return text
 
 
 def remove_path(spark: SparkSession, path: str) -> None:

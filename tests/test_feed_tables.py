@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
 from tarmac.operators.conformed import conform_flights
-from tarmac.operators.restatements import airport_day_restatements
-from tarmac.schemas import AIRPORTS_SCHEMA, CARRIERS_SCHEMA, FLIGHT_ROWS_SCHEMA
+from tarmac.operators.restatements import restate_airport_days
+from tarmac.schemas import AIRPORT_DAY_FIGURES, AIRPORTS_SCHEMA, CARRIERS_SCHEMA, FLIGHT_ROWS_SCHEMA
+from tarmac.sources.store import KpiStore, list_dirs
 
 
 def _frame(spark, schema, rows):
@@ -18,7 +22,9 @@ def _loaded(day, file, delays, origin="AAA"):
                  loaded_at=dt.datetime(2024, 3, day, 6)) for delay in delays]
 
 
-def test_revisions_count_changed_removed_and_restored_figures(spark):
+@pytest.mark.parametrize("apart", ["days", "months"])
+def test_revisions_count_changed_removed_and_restored_figures(spark, scratch, apart):
+    """Whether the load days fall into one upsert or into one each."""
     rows = [*_loaded(2, "f1", [70.0, 0.0]),
             *_loaded(3, "f1", [70.0, 0.0]),             # the same again: no revision
             *_loaded(4, "f2", [0.0, 0.0]),              # more flights
@@ -26,11 +32,22 @@ def test_revisions_count_changed_removed_and_restored_figures(spark):
             *_loaded(2, "f3", [5.0], origin="CCC"),
             *_loaded(4, "f3", [5.0], origin="DDD"),     # CCC is gone ...
             *_loaded(6, "f3", [5.0], origin="CCC")]     # ... and back; DDD is gone
-    got = {r.airport_code: (r.first_run.day, r.first_total_flights, r.first_delay_rate,
-                            r.total_flights, r.delay_rate, r.revisions)
-           for r in airport_day_restatements(_frame(spark, FLIGHT_ROWS_SCHEMA, rows)).collect()}
+    flights = _frame(spark, FLIGHT_ROWS_SCHEMA, rows)
+    if apart == "months":
+        flights = flights.withColumn("loaded_at", F.timestamp_add(
+            "MONTH", F.dayofmonth("loaded_at") - 3, F.lit("2024-03-03").cast("timestamp_ntz")))
+    store = KpiStore(spark, scratch, tables=(AIRPORT_DAY_FIGURES,))
+    store.create_kpi_tables()
+    restate_airport_days(flights, store)
+    figures = store.read("airport_day_figures")
+    got = {r.airport_code: (r.first_run.day if apart == "days" else r.first_run.month, r.first_total_flights,
+                            r.first_delay_rate, r.total_flights, r.delay_rate, r.revisions)
+           for r in figures.where("total_flights IS NOT NULL").collect()}
     assert got == {"AAA": (2, 2, 0.5, 2, 0.5, 2), "BBB": (5, 1, 0.0, 1, 0.0, 0),
                    "CCC": (2, 1, 0.0, 1, 0.0, 2)}
+    if apart == "months":
+        table = store.table_dir("airport_day_figures")
+        assert list_dirs(spark, f"{table}/{list_dirs(spark, table)[-1]}") == ["airport_code=CCC", "airport_code=DDD"]
 
 
 def test_every_record_is_a_flight_or_quarantined(spark):
