@@ -225,7 +225,10 @@ def fit_field(df: DataFrame) -> SkipChainField:
 
 
 def personal_spans(text: str | None, field: SkipChainField) -> tuple[list[Span], list[Span]]:
-    """Full matches, and the spans that the field adds."""
+    """Full matches, and the spans that the field adds.
+
+    The field carries labels over from full matches to other mentions of the same data, so a
+    text without a full match has no spans."""
     if not text or not _ANY.search(text):
         return [], []
     matched = full_matches(text)
@@ -245,7 +248,8 @@ def find_personal_data(df: DataFrame, field: SkipChainField, text: str = "text")
     """Replace column ``text`` by ``personal_data``: the spans found in it, by kind and start.
 
     Offsets count code points, the end excluded; ``matched`` tells full matches from
-    spans that the field added.  A missing text has none."""
+    spans that the field added.  A missing text has none, repeated rows each get their own,
+    and an empty table gives no rows."""
     rest = [f for f in df.schema.fields if f.name not in (text, "personal_data")]
     fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in rest)
 
