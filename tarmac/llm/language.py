@@ -3,12 +3,13 @@
 One interpolated Kneser-Ney model per language is fitted on a bounded sample
 of labelled documents; Spark counts the n-grams.  Each model is a set of
 sorted arrays that numpy searches for a whole batch at once.  A text gets the
-language whose model needs the fewest bits per letter, and is rejected when even
-that one needs more than labelled texts ever do, or when it has no letters.
+language whose model needs the fewest bits per letter.  It is rejected when it has no
+letters, or when even that model explains it no better than letters in random order.
 """
 
 from __future__ import annotations
 
+import random
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -27,8 +28,10 @@ ORDER = 4
 SAMPLE_DOCUMENTS = 1200
 #: Letters after which more text adds no confidence.
 CONFIDENT_LETTERS = 60
-#: Bits a letter that a text may need beyond the worst labelled one before it is rejected.
-SPARE_BITS = 2.0
+#: Share of calibration texts that stay under their language's limit, and share of the same
+#: texts with shuffled letters that may do so.
+ACCEPTED_TEXTS = 0.99
+ACCEPTED_SHUFFLED = 0.05
 #: Characters that a task scores at a time, or one longer text.
 CHUNK_CHARS = 1_000_000
 #: Result for a text without letters.
@@ -47,7 +50,7 @@ def grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     Texts are lower-cased, and everything between letters counts as one space.
     Each symbol takes 16 bits: code points above them fold into the private range.
     """
-    joined = "\n".join((text or "").lower() for text in texts)
+    joined = "".join((text or "").lower() + "\n" for text in texts)
     points = np.frombuffer(joined.encode("utf-32-le", "replace"), np.uint32)
     breaks = _line_ends(texts)
     letter = _letters()[points]
@@ -72,9 +75,7 @@ def grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
 def _line_ends(texts: list[str | None]) -> np.ndarray:
     """Where each text ends in the joined text, its separator included."""
-    lengths = np.array([len((text or "").lower()) + 1 for text in texts], np.int64)
-    lengths[-1:] -= 1
-    return np.cumsum(lengths)
+    return np.cumsum(np.array([len((text or "").lower()) + 1 for text in texts], np.int64))
 
 
 @dataclass
@@ -205,8 +206,10 @@ def fit_languages(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS)
 
     About ``sample_documents`` texts of each language are used, drawn by a hash of
     ``doc_id``; so the models and their size don't grow with the input.  A tenth of
-    them is kept for calibration: a language's limit is ``SPARE_BITS`` above what any of
-    its calibration texts needs.  Without labelled rows there are no languages.
+    them is kept for calibration: a language's limit lies where its texts with shuffled
+    letters begin, but never so low that it rejects the texts themselves.  So texts on
+    other subjects than the labelled ones are accepted too.  Without labelled rows there are
+    no languages.
     """
     labelled = labelled.select("doc_id", "text", "lang").where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -222,13 +225,22 @@ def fit_languages(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS)
         language: LanguageModel.fit(*_sorted_counts(own["gram"].to_numpy(), own["n"].to_numpy()))
         for language, own in counts.groupby("lang")}
     scorer = LanguageScorer(models)
-    held = identify(sample.where(for_limits), scorer)
-    worst = {row["lang"]: row["worst"] for row in held.where(F.col("lang") == F.col("lang_pred"))
-             .groupBy("lang").agg(F.max("bits").alias("worst")).collect()}
-    scorer.limits = np.array([worst.get(name, np.inf) + SPARE_BITS for name in scorer.languages])
+    shuffled = F.udf(shuffled_letters, "string", useArrow=True)("text")
+    calibration = identify(sample.where(for_limits).select(
+        "lang", F.posexplode(F.array("text", shuffled)).alias("shuffled", "text")), scorer)
+    limits = {row["lang"]: row["limit"] for row in calibration.groupBy("lang").agg(F.greatest(
+        F.percentile_approx(F.when(F.col("shuffled") == 0, F.col("bits")), ACCEPTED_TEXTS),
+        F.percentile_approx(F.when(F.col("shuffled") == 1, F.col("bits")), ACCEPTED_SHUFFLED),
+    ).alias("limit")).collect()}
+    scorer.limits = np.array([limits.get(name, np.inf) for name in scorer.languages])
     return scorer
 
 
+def shuffled_letters(text: str) -> str:
+    """The text's characters in an order that is random, but the same in every run."""
+    return "".join(random.Random(len(text)).sample(text, len(text)))
+
+
 def _sorted_counts(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     keys = keys.astype(np.int64).view(np.uint64)
     order = np.argsort(keys)

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import hashlib
+import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tarmac.llm import archives, embedding_duplicates, mixing, sharding, top_k
+from tarmac.llm import archives, bpe, embedding_duplicates, mixing, sharding, top_k
 from tarmac.session import fresh_dir
 from tarmac.sources.tables import read_table
 
@@ -185,3 +187,24 @@ def test_columns_of_the_documents_come_back_unchanged(spark, medium_dir):
         assert rows and all(r == given[r.doc_id] for r in rows)
     sharded = sharding.assign_shards(docs.select("doc_id", *extra), "doc_id", 4)
     assert {r[:-2] for r in sharded.collect()} == set(given.values())
+
+
+def test_corpus_from_documents_to_tokens(spark, scratch):
+    """Made-up documents of one source, so that the mix takes each of them once."""
+    rng = random.Random(7)
+    words = "the house stands near old river where people often walk with their dogs after long days of work".split()
+    texts = {i: " ".join(rng.choice(words) for _ in range(40)) for i in range(80)}
+    kept = dict(texts)
+    texts[100] = texts[3]
+    texts[101] = texts[4] + " dogs"
+    texts |= {102: "".join(rng.choice("bcdfghjkqvwxz ") for _ in range(200)), 103: "12 34 !?", 104: "", 105: None}
+    texts[106] = "people walk near the river with kim@mail.example after work"
+    kept[106] = "people walk near the river with [EMAIL] after work"
+    rows = [(i, text, "en" if i < 100 else None, "web") for i, text in texts.items()]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string") \
+        .write.parquet(f"{scratch}/documents.parquet")
+    tokenizer = Tokenizer.from_file(bpe.default_vocabulary())
+    found = corpus_pipeline.run(spark, scratch).collect()
+    assert len(found) == len(kept)
+    expected = {i: tokenizer.decode(tokenizer.encode(text, add_special_tokens=False).ids) for i, text in kept.items()}
+    assert {r.doc_id: tokenizer.decode(r.token_ids) for r in found} == expected

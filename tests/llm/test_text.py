@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
+import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -139,6 +142,96 @@ def test_similar_mentions_share_their_label(spark):
     assert spans[2] == spans[3] == []
 
 
+def _exact_beliefs(field, found):
+    """Probability of every label of each mention, from the weights of all labellings."""
+    own = [[0.0 if m.kind == label else -50.0 for label in personal_data.LABELS] if m.kind
+           else field.shapes.get(m.shape, field.default) for m in found]
+    beliefs = np.zeros((len(found), len(personal_data.LABELS)))
+    for labels in itertools.product(range(len(personal_data.LABELS)), repeat=len(found)):
+        weight = sum(own[at][label] for at, label in enumerate(labels))
+        weight += sum(field.chain[pair] for pair in itertools.pairwise(labels))
+        for at, mention in enumerate(found):
+            before = [b for b in range(at) if found[b].key == mention.key]
+            weight += field.skip[labels[before[-1]], labels[at]] if before else 0.0
+        beliefs[range(len(found)), labels] += math.exp(weight)
+    return beliefs / beliefs.sum(axis=1, keepdims=True)
+
+
+def test_message_passing_equals_trying_all_labellings():
+    """Messages are exact without loops; with them, labels agree wherever one clearly leads."""
+    rng = random.Random(9)
+    clear = 0
+    for _ in range(60):
+        field = personal_data.SkipChainField({
+            (part, value, label): rng.randrange(1, 60) for part, values in (
+                ("shape", ["number10", "number12", "name0"]), ("next", personal_data.LABELS), ("similar", personal_data.KINDS))
+            for value in values for label in (personal_data.KINDS if part == "similar" else personal_data.LABELS)
+            if rng.random() < 0.5})
+        found = []
+        for at in range(rng.randrange(2, 6)):
+            kind = rng.choice([None, None, *personal_data.KINDS])
+            found.append(personal_data.Mention(at, at + 1, rng.choice("abcd"), kind or rng.choice(["number10", "name0"]), kind))
+        labels, beliefs = field.label(found), _exact_beliefs(field, found)
+        looped = len({m.key for m in found}) < len(found)
+        for label, belief in zip(labels, beliefs):
+            second, first = np.sort(belief)[-2:]
+            if first - second > (0.2 if looped else 0.01):
+                assert label == personal_data.LABELS[belief.argmax()]
+                clear += 1
+    assert clear > 100
+
+
+def _plain_bits(learnt, text):
+    """Bits per symbol of ``text`` under interpolated Kneser-Ney, straight from its definition."""
+    def grams(value):
+        symbols = "".join(f"{word} " for word in re.findall(r"[^\W\d_]+", value.lower()))
+        return [f"   {symbols}"[at:at + 4] for at in range(len(symbols))]
+
+    counts = {4: Counter(gram for value in learnt for gram in grams(value))}
+    for order in (3, 2, 1):
+        counts[order] = Counter(gram[1:] for gram in counts[order + 1])
+
+    def probability(gram):
+        if not gram:
+            return 1 / (len(counts[1]) + 1)
+        own = counts[len(gram)]
+        once, twice = (sum(n == times for n in own.values()) for times in (1, 2))
+        discount = once / (once + 2 * twice) if once and twice else 0.5
+        follow = [n for other, n in own.items() if other[:-1] == gram[:-1]]
+        if not follow:
+            return probability(gram[1:])
+        return (max(own[gram] - discount, 0) + discount * len(follow) * probability(gram[1:])) / sum(follow)
+
+    return -sum(math.log2(probability(gram)) for gram in grams(text)) / len(grams(text))
+
+
+def test_language_probabilities_equal_their_definition():
+    learnt = {"en": ["The cat sat on the mat.", "that hat; the 2 cats", "A mat!"], "fr": ["le chat été là", "l'été, le thé"]}
+    scorer = language.LanguageScorer({
+        name: language.LanguageModel.fit(*np.unique(language.grams(texts)[0], return_counts=True))
+        for name, texts in learnt.items()})
+    texts = ["the cat", "thé là-bas", "zzz", "x", "The mat. "]
+    bits, _ = scorer.bits(texts)
+    assert bits == pytest.approx(np.array([[_plain_bits(learnt[name], text) for name in ("en", "fr")] for text in texts]), rel=1e-5)
+    # A text's place among the others makes no difference.
+    assert scorer.bits(texts[::-1])[0][::-1] == pytest.approx(bits)
+
+
+def test_everyday_texts_are_accepted_and_gibberish_is_rejected(spark, medium_dir):
+    """Made-up texts; the labelled documents share few words with them."""
+    scorer = language.fit_languages(spark.read.parquet(f"{medium_dir}/documents.parquet"))
+    everyday = [
+        ("en", "The weather was cold yesterday, so we stayed at home and made some soup for the children."),
+        ("de", "Die Kinder spielen heute im Garten, weil die Sonne scheint und keine Schule ist."),
+        ("fr", "Les enfants jouent dans le jardin parce que le soleil brille aujourd'hui."),
+        ("es", "El perro corre por la calle mientras los vecinos hablan de sus vacaciones.")]
+    names, _, _, rejected = scorer.classify([text for _, text in everyday])
+    assert names == [name for name, _ in everyday] and not rejected.any()
+    rng = random.Random(1)
+    gibberish = ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(300)) for _ in range(20)]
+    assert scorer.classify([*gibberish, "asdf jkl qwer uiop zxcv bnm asdfgh qwerty", "xqzv kjwq zzxv qpwk"])[3].all()
+
+
 def test_language_on_held_out_documents(spark, medium_dir):
     documents = spark.read.parquet(f"{medium_dir}/documents.parquet")
     found = language.document_languages(spark, medium_dir).join(
