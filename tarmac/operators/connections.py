@@ -45,25 +45,27 @@ def earliest_arrivals(legs: DataFrame, hub: str) -> DataFrame:
     """``flight_date, flown, dest, arrives``: when each airport can first be reached from ``hub``.
 
     Every step takes the flights that leave the airports whose time has just improved, and
-    keeps what they improve in turn.  So the number of steps follows the number of changes on
-    the way, and a busy airport's flights spread over its dates."""
+    keeps the earlier of old and new times.  So the number of steps follows the number of
+    changes on the way, and a busy airport's flights spread over its dates."""
     key = ["flight_date", "flown", "dest"]
     legs = reliable_checkpoint(legs.where(F.col("dest") != hub))
-    best = reliable_checkpoint(legs.where(F.col("origin") == hub).groupBy(*key)
-                               .agg(F.min("arrives").alias("arrives")))
+
+    def earliest(arrivals: DataFrame) -> DataFrame:
+        return reliable_checkpoint(arrivals.groupBy(*key).agg(
+            F.min("arrives").alias("arrives"), F.min("before").alias("before"))
+            .withColumn("improved", F.expr("before IS NULL OR arrives < before")))
+
+    new = [*key, "arrives", F.lit(None).cast("double").alias("before")]
+    best = earliest(legs.where(F.col("origin") == hub).select(*new))
     onward = legs.where(F.col("origin") != hub)
-    improved = best
-    while not improved.isEmpty():
-        at = improved.select("flight_date", "flown", F.col("dest").alias("origin"),
-                             F.col("arrives").alias("there"))
-        caught = onward.join(at, ["flight_date", "flown", "origin"]) \
-            .where(F.col("leaves") >= F.col("there") + CHANGE_MINUTES) \
-            .groupBy(*key).agg(F.min("arrives").alias("arrives"))
-        improved = reliable_checkpoint(caught.join(best.withColumnRenamed("arrives", "so_far"), key, "left")
-                                       .where("so_far IS NULL OR arrives < so_far").drop("so_far"))
-        best = reliable_checkpoint(best.union(improved).groupBy(*key)
-                                   .agg(F.min("arrives").alias("arrives")))
-    return best
+    while not best.where("improved").isEmpty():
+        changes = best.where("improved").select(
+            "flight_date", "flown", F.col("dest").alias("origin"), F.col("arrives").alias("there"))
+        caught = onward.join(changes, ["flight_date", "flown", "origin"]) \
+            .where(F.col("leaves") >= F.col("there") + CHANGE_MINUTES)
+        best = earliest(best.select(*key, "arrives", F.col("arrives").alias("before"))
+                        .union(caught.select(*new)))
+    return best.select(*key, "arrives")
 
 
 def earliest_arrivals_from_hub(flights: DataFrame) -> DataFrame:
