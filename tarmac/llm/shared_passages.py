@@ -129,11 +129,16 @@ def _string_names(chunk: Chunk, run_marks: np.ndarray, parts: int) \
 
 
 def _rows(path: str, parts: int, names: Names, *values: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One row for each part: the names that fall into it, their owners and groups."""
+    """For each part the names that fall into it, their owners and groups, in one row.
+
+    Parts without names get none, so rows never outnumber names; but the first part always has
+    its row, by which later steps know the chunk."""
     picked = names.first[names.order]
     cuts = np.searchsorted(names.parts, np.arange(parts + 1))
     columns = [value[picked] for value in (names.owners, *values)]
     for part, (first, last) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())):
+        if part and first == last:
+            continue
         cells = [column[first:last].tobytes() for column in columns]
         yield pa.RecordBatch.from_pydict(dict(zip(
             ("path", "part", "owners", "names", "groups"),
