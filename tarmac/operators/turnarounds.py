@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.dates import parse_flight_date
 from tarmac.functions.measures import round_measure
 from tarmac.operators.deliveries import dedupe_flight_rows
+from tarmac.session import fresh_dir
 
 DAY = 24 * 60
 #: Minutes between a flight's scheduled arrival and a connecting departure.
@@ -94,6 +95,10 @@ def missed_connections(flights: DataFrame) -> DataFrame:
         (day + minute_of_day(F.col("CRSDepTime"))).alias("departs"),
         (day + minute_of_day(F.col("CRSArrTime")) + overnight).alias("arrives")) \
         .where(F.col("departs").isNotNull())
+    # Both sides of the join read these few columns, so the whole records are compared once.
+    path = fresh_dir(flights.sparkSession, "timed-flights")
+    timed.write.parquet(path)
+    timed = flights.sparkSession.read.schema(timed.schema).parquet(path)
     slot = F.floor(F.col("arrives") / most)
     arrivals = timed.select(
         "UniqueCarrier", F.col("Dest").alias("airport_code"), F.col("Origin").alias("came_from"),

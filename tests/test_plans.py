@@ -43,6 +43,13 @@ def test_partial_aggregation_before_the_shuffle(spark, small_dir):
     assert plan.count("HashAggregate") >= 2
 
 
+def test_missed_connections_compare_whole_records_once(spark, small_dir):
+    """Both sides of the join read the few columns that they need, not the records again."""
+    from tarmac.operators.turnarounds import missed_connections
+    plan = _plan(missed_connections(read_flight_rows(spark, small_dir)))
+    assert "CRSDepTime" not in plan and "source_file" not in plan
+
+
 def test_airport_filter_prunes_stored_partitions(spark, small_dir, scratch):
     from pyspark.sql import functions as F
 
