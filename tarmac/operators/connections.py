@@ -12,6 +12,9 @@ from tarmac.operators.turnarounds import DAY, minute_of_day
 #: Minutes between an arrival and the next departure that a traveller can catch.
 CHANGE_MINUTES = 30
 
+#: Improved arrival times that are sent to every executor; each takes about 100 bytes.
+MAX_BROADCAST_CHANGES = 500_000
+
 
 def airport_code(name: str) -> Column:
     """An airport code of the feed without surrounding spaces and in upper case."""
@@ -38,7 +41,7 @@ def timed_legs(flights: DataFrame) -> DataFrame:
                                (arrives + F.col("ArrDelay")).alias("arrives")))))
     return flights.select(
         parse_flight_date("Date").alias("flight_date"), airport_code("Origin").alias("origin"),
-        airport_code("Dest").alias("dest"), F.inline(times)).where("flight_date IS NOT NULL").distinct()
+        airport_code("Dest").alias("dest"), F.inline(times)).where("flight_date IS NOT NULL")
 
 
 def earliest_arrivals(legs: DataFrame, hub: str) -> DataFrame:
@@ -46,7 +49,10 @@ def earliest_arrivals(legs: DataFrame, hub: str) -> DataFrame:
 
     Every step takes the flights that leave the airports whose time has just improved, and
     keeps the earlier of old and new times.  So the number of steps follows the number of
-    changes on the way, and a busy airport's flights spread over its dates."""
+    changes on the way.  The improved times are one row for each date and airport at most; up to
+    ``MAX_BROADCAST_CHANGES`` of them are sent to the flights, which then need no shuffle and no
+    sort, however many there are.  More are joined by a shuffle, where a busy airport's flights
+    spread over its dates."""
     key = ["flight_date", "flown", "dest"]
     legs = reliable_checkpoint(legs.where(F.col("dest") != hub))
 
@@ -58,9 +64,11 @@ def earliest_arrivals(legs: DataFrame, hub: str) -> DataFrame:
     new = [*key, "arrives", F.lit(None).cast("double").alias("before")]
     best = earliest(legs.where(F.col("origin") == hub).select(*new))
     onward = legs.where(F.col("origin") != hub)
-    while not best.where("improved").isEmpty():
+    while count := best.where("improved").count():
         changes = best.where("improved").select(
             "flight_date", "flown", F.col("dest").alias("origin"), F.col("arrives").alias("there"))
+        if count <= MAX_BROADCAST_CHANGES:
+            changes = F.broadcast(changes)
         caught = onward.join(changes, ["flight_date", "flown", "origin"]) \
             .where(F.col("leaves") >= F.col("there") + CHANGE_MINUTES)
         best = earliest(best.select(*key, "arrives", F.col("arrives").alias("before"))

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from tarmac.operators import connections, graph, summaries
 from tarmac.schemas import FLIGHT_ROWS_SCHEMA
+from tarmac.sources.tables import read_flight_rows
 from tarmac.streaming import jobs
 from tests.test_streaming import _land
 
 
-def test_earliest_arrivals_equal_a_connection_scan(spark):
+def test_earliest_arrivals_equal_a_connection_scan(spark, monkeypatch):
     """A day of many short flights, so that travellers change planes often."""
     rng = random.Random(4)
     codes = [f"P{i:02}" for i in range(25)]
@@ -50,6 +51,15 @@ def test_earliest_arrivals_equal_a_connection_scan(spark):
     assert {r.airport_code: r.scheduled_arrival for r in found} == scan(False)
     assert {r.airport_code: r.actual_arrival for r in found if r.actual_arrival} == scan(True)
     assert connections.earliest_arrivals_from_hub(df.limit(0)).count() == 0
+    # Many improved times are joined by a shuffle instead.
+    monkeypatch.setattr(connections, "MAX_BROADCAST_CHANGES", 3)
+    assert sorted(connections.earliest_arrivals_from_hub(df).collect()) == sorted(found)
+
+
+def test_flights_are_not_held_in_memory_to_be_timed(spark, small_dir):
+    """Neither grouped nor sorted, as a task would then need memory for all flights that it reads."""
+    plan = connections.timed_legs(read_flight_rows(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and "Sort" not in plan
 
 
 def test_route_dependence_equals_a_count_of_all_shortest_routes(spark):
