@@ -22,6 +22,13 @@ DELIVERY = ["source_file", "loaded_at"]
 # most ~60 MB); above it the join shuffles and adaptive execution splits hot files.
 MAX_BROADCAST_FILES = 1_000_000
 
+# Flight records that one task compares, at about 900 bytes each.  Spark deals rows to at most
+# DIRECT_TASKS tasks without holding them in memory, so only huge tables get more tasks than
+# that, and each of these compares up to MOST_RECORDS_PER_TASK.
+RECORDS_PER_TASK = 250_000
+MOST_RECORDS_PER_TASK = 1_250_000
+DIRECT_TASKS = 200
+
 
 def delivery_order() -> list[Column]:
     """Sort order of deliveries: load time, then file name."""
@@ -81,10 +88,18 @@ def latest_delivery_rows(flights: DataFrame) -> DataFrame:
 def dedupe_flight_rows(flights: DataFrame) -> DataFrame:
     """One row per distinct record (all columns but ``loaded_at``), keeping the
     earliest ``loaded_at``.  NULLs equal NULLs and NaN equals NaN, as in any
-    Spark grouping; text is compared exactly.  A hash aggregation with
-    map-side ``min``: repeated copies collapse before the shuffle."""
+    Spark grouping; text is compared exactly.
+
+    Records are wide and seldom repeated, so they are dealt to tasks before they are grouped:
+    what a task holds then doesn't grow with the table or its files."""
     record = [c for c in flights.columns if c != "loaded_at"]
-    return flights.groupBy(*record).agg(F.min("loaded_at").alias("loaded_at")).select(
+    rows = flights.count()
+    tasks = max(flights.sparkSession.sparkContext.defaultParallelism,
+                min(rows // RECORDS_PER_TASK + 1, DIRECT_TASKS), rows // MOST_RECORDS_PER_TASK + 1)
+    # Equal records have equal whole numbers and texts; a grouping rewrites floating-point
+    # columns, and would shuffle again if the rows were dealt by those.
+    dealt = [name for name, kind in flights.dtypes if name in record and kind != "double"]
+    return flights.repartition(tasks, *dealt).groupBy(*record).agg(F.min("loaded_at").alias("loaded_at")).select(
         *flights.columns)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from tarmac.operators import deliveries
 from tarmac.plans.store_jobs import apply_deliveries
 from tarmac.schemas import FLIGHT_ROWS_SCHEMA
 from tarmac.sources.store import fresh_store
@@ -73,3 +74,16 @@ def test_open_versions_equal_the_upserted_table(spark, small_dir):
     assert current == final
     closed = history.where("valid_to IS NOT NULL").where("valid_to <= valid_from").count()
     assert closed == 0
+
+
+def test_more_records_are_compared_by_more_tasks(spark, monkeypatch):
+    """What one task compares stays the same when the table grows, and copies still meet."""
+    monkeypatch.setattr(deliveries, "RECORDS_PER_TASK", 10)
+    nan, rows = float("nan"), []
+    for number in range(150):
+        for day in (2, 0, 1):
+            rows.append(_flight("AAA", "01-05-2024", f"Line {number}", nan if number % 2 else None, day, "f1"))
+    kept = deliveries.dedupe_flight_rows(spark.createDataFrame(rows, FLIGHT_ROWS_SCHEMA))
+    assert kept.rdd.getNumPartitions() == 46
+    assert sorted((r.Airline, r.loaded_at) for r in kept.collect()) == \
+        sorted((f"Line {number}", T0) for number in range(150))
