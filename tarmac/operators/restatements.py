@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.measures import round_measure
 from tarmac.operators.clean import clean_flights
 from tarmac.schemas import AIRPORT_DAY_FIGURES
+from tarmac.session import quick_listing
 from tarmac.sources.store import KpiStore
 
 KEY = ["airport_code", "flight_date"]
@@ -86,6 +87,7 @@ def restate_airport_days(flights: DataFrame, store: KpiStore) -> None:
     delivery_changes(flights).withColumn("month", F.trunc("run", "month")) \
         .write.partitionBy("month").parquet(staged)
     changes = flights.sparkSession.read.parquet(staged)
-    for row in changes.select("month").distinct().orderBy("month").collect():
-        batch = changes.where(F.col("month") == row["month"]).drop("month")
-        store.upsert(apply_load_days(batch, store.read(AIRPORT_DAY_FIGURES.name)), AIRPORT_DAY_FIGURES.name)
+    with quick_listing(flights.sparkSession):
+        for row in changes.select("month").distinct().orderBy("month").collect():
+            batch = changes.where(F.col("month") == row["month"]).drop("month")
+            store.upsert(apply_load_days(batch, store.read(AIRPORT_DAY_FIGURES.name)), AIRPORT_DAY_FIGURES.name)

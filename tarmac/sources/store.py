@@ -86,8 +86,16 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
 
 
 def remove_path(spark: SparkSession, path: str) -> None:
-    fs, p = _fs(spark, path)
-    fs.delete(p, True)
+    remove_paths(spark, [path])
+
+
+def remove_paths(spark: SparkSession, paths: list[str]) -> None:
+    """Remove folders of one file system, with few calls for each, as there may be many."""
+    if paths:
+        fs, _ = _fs(spark, paths[0])
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        for p in paths:
+            fs.delete(path(p), True)
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
@@ -307,9 +315,8 @@ class KpiStore:
                 continue
             left.append(path)
             if spec.partition_by and version < at:
-                for part in list_dirs(self.spark, path):
-                    if f"{version}/{part}" not in kept:
-                        remove_path(self.spark, f"{path}/{part}")
+                remove_paths(self.spark, [f"{path}/{part}" for part in list_dirs(self.spark, path)
+                                          if f"{version}/{part}" not in kept])
         self._written[spec.name] = left
 
     def upsert(self, batch: DataFrame, name: str, removed: DataFrame | None = None) -> None:
