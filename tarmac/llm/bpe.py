@@ -29,6 +29,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from tarmac.llm.worker_memory import releasing_memory
 from tarmac.sources.tables import read_table
 
 #: Distinct pieces of text whose ids a task remembers before it starts afresh.
@@ -252,6 +253,7 @@ def encode_documents(df: DataFrame, vocabulary: str, text: str = "text",
     rest = [f for f in df.schema.fields if f.name not in (text, output)]
     schema = T.StructType([*rest, T.StructField(output, T.ArrayType(T.IntegerType()))])
 
+    @releasing_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = load_codec(vocabulary)
         for batch in batches:
@@ -276,6 +278,7 @@ def round_trip_digests(df: DataFrame, vocabulary: str) -> DataFrame:
     leaves it: ids are hashed as little-endian 32-bit numbers, text as UTF-8.
     """
 
+    @releasing_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = load_codec(vocabulary)
         for batch in batches:

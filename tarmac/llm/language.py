@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.totals import unit_hash
+from tarmac.llm.worker_memory import releasing_memory
 from tarmac.sources.tables import read_table
 
 #: Length of the character sequences that are counted.
@@ -185,6 +186,7 @@ def _chunks(column: pa.Array) -> Iterator[tuple[slice, list[str | None]]]:
 def count_grams(labelled: DataFrame) -> DataFrame:
     """``lang, gram, n``: how often each n-gram occurs in the texts of each language."""
 
+    @releasing_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in _chunks(batch.column("text")):
@@ -261,6 +263,7 @@ def identify(df: DataFrame, scorer: LanguageScorer, text: str = "text") -> DataF
     kept = df.drop(*added)
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema.fields)
 
+    @releasing_memory
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in _chunks(batch.column(text)):

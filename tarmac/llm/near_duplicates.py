@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.shingles import mix, shingle_sets
+from tarmac.llm.worker_memory import releasing_memory
 from tarmac.operators.components import component_labels, reliable_checkpoint
 from tarmac.sources.tables import read_table
 
@@ -74,6 +75,7 @@ def sketch_texts(df: DataFrame, words: int) -> DataFrame:
     ``set_hash`` (128 bits) is equal for equal shingle sets.  A text without
     words has no shingles and no bands."""
 
+    @releasing_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, start, size, held = batch.column("id"), 0, 0, []

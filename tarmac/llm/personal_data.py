@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.llm.worker_memory import releasing_memory
 from tarmac.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -197,6 +198,7 @@ def field_counts(df: DataFrame) -> DataFrame:
     Labels come from the full matches.  Only pairs of full matches tell how
     similar mentions agree, as other mentions may be personal data too."""
 
+    @releasing_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen: Counter = Counter()
@@ -253,6 +255,7 @@ def find_personal_data(df: DataFrame, field: SkipChainField, text: str = "text")
     rest = [f for f in df.schema.fields if f.name not in (text, "personal_data")]
     fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in rest)
 
+    @releasing_memory
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()),
                                    ("end", pa.int32()), ("matched", pa.bool_())]))
@@ -276,6 +279,7 @@ def mask_personal_data(df: DataFrame, field: SkipChainField, text: str = "text")
     Overlapping spans become one, named after the first.  Other columns, and texts
     without personal data, stay as they are."""
 
+    @releasing_memory
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = batch.schema.get_field_index(text)

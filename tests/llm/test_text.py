@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import itertools
 import math
+import os
 import random
 import re
 from collections import Counter
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tarmac.llm import bpe, chat, language, near_duplicates, personal_data
+from tarmac.llm.worker_memory import releasing_memory
 
 WORDS = ["alpha", "beta", "Gamma", "delta", "eps", "zeta", "eta", "theta", "iota", "kappa", "mu", "nu"]
 
@@ -276,3 +278,25 @@ def test_chat_round_trip(spark, budget, history):
             assert len({w.text[:w.text.index("<|end|>")] for w in own}) == 1
     assert budget > 1000 or any(w.repeated_turns for w in windows)
     assert chat.format_windows(df.limit(0)).count() == 0
+
+
+def test_workers_return_memory_that_they_no_longer_use():
+    def resident():
+        with open("/proc/self/statm") as file:
+            return int(file.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") >> 20
+
+    kept = []
+
+    def run(batches):
+        for _ in batches:
+            # Small pieces in between keep the C library from returning the others by itself.
+            pieces = []
+            for _ in range(3000):
+                pieces.append(b"x" * 100_000)
+                kept.append(bytearray(1000))
+            pieces.clear()
+            yield resident()
+
+    before = resident()
+    assert list(releasing_memory(run)(iter([1])))[0] > before + 200
+    assert resident() < before + 100
